@@ -121,3 +121,21 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return the table read back with the same schema."""
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def is_committed(spark: SparkSession, path: str) -> bool:
+    """True when a Spark write to ``path`` finished (its ``_SUCCESS`` exists)."""
+    sc = spark.sparkContext
+    marker = sc._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_SUCCESS")
+    return bool(marker.getFileSystem(sc._jsc.hadoopConfiguration()).exists(marker))
+
+
+def write_once(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to ``path`` unless an earlier run already committed it
+    there, and return what is stored. A replayed step thus reuses the first
+    result instead of recomputing it against state that has moved on."""
+    spark = df.sparkSession
+    if not is_committed(spark, path):
+        df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
