@@ -14,6 +14,7 @@ are dropped, and script/style/template text is left out of every text value.
 
 from __future__ import annotations
 
+import functools
 import re
 from html.parser import HTMLParser
 
@@ -90,6 +91,7 @@ _SELECTOR = re.compile(r"^(?P<tag>[a-zA-Z][\w-]*)?(?:\.(?P<cls>[\w-]+))?"
                        r"(?:\[\s*(?P<attr>[\w-]+)\s*=\s*[\"']?(?P<val>[^\"'\]]*)[\"']?\s*\])?$")
 
 
+@functools.lru_cache(maxsize=64)
 def compile_selector(selector: str):
     m = _SELECTOR.match(selector.strip())
     if not m or not any(m.group(g) for g in ("tag", "cls", "attr")):
@@ -150,18 +152,35 @@ def attribute(node: Node | None, name: str) -> str | None:
     return None if node is None else node.attrs.get(name)
 
 
+# Card fields: (name, selector, what to take) in output order.
+CARD_FIELDS = (
+    ("urn", CARD_URN, "data-entity-urn"),
+    ("date", CARD_DATE, "datetime"),
+    ("title", CARD_TITLE, None),
+    ("company", CARD_COMPANY, None),
+    ("company_href", CARD_COMPANY_LINK, "href"),
+    ("location", CARD_LOCATION, None),
+    ("primary_href", CARD_PRIMARY_LINK, "href"),
+    ("fallback_href", CARD_FALLBACK_LINK, "href"),
+)
+
+
 def _card(pos: int, li: Node) -> dict:
-    return {
-        "card_pos": pos,
-        "urn": attribute(select_one(li, CARD_URN), "data-entity-urn"),
-        "date": attribute(select_one(li, CARD_DATE), "datetime"),
-        "title": inline_text(select_one(li, CARD_TITLE)),
-        "company": inline_text(select_one(li, CARD_COMPANY)),
-        "company_href": attribute(select_one(li, CARD_COMPANY_LINK), "href"),
-        "location": inline_text(select_one(li, CARD_LOCATION)),
-        "primary_href": attribute(select_one(li, CARD_PRIMARY_LINK), "href"),
-        "fallback_href": attribute(select_one(li, CARD_FALLBACK_LINK), "href"),
-    }
+    """All card fields from one walk over the card's descendants, each from
+    the first element its selector matches."""
+    matchers = [(name, compile_selector(sel), attr) for name, sel, attr in CARD_FIELDS]
+    found: dict[str, Node] = {}
+    for n in _descendants(li):
+        for name, match, _ in matchers:
+            if name not in found and match(n):
+                found[name] = n
+        if len(found) == len(matchers):
+            break
+    out = {"card_pos": pos}
+    for name, _, attr in matchers:
+        node = found.get(name)
+        out[name] = inline_text(node) if attr is None else attribute(node, attr)
+    return out
 
 
 def parse_search_page(html: str) -> dict:

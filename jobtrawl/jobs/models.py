@@ -3,7 +3,7 @@
 * ``manual_flag_classifier`` learns reviewers' manual rejections from the
   postings they labelled and scores every posting.
 * ``posting_language_identification`` labels each description's language
-  with a character n-gram naive Bayes model. Training labels come from the
+  with a multinomial naive Bayes model over its words. Training labels come from the
   postings themselves: texts in which one language's function words clearly
   dominate (see ``LANGUAGE_MARKERS``) teach the model, which then also
   decides texts the word rule leaves open.
@@ -20,14 +20,14 @@ import re
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
-from pyspark.ml.feature import HashingTF, NGram, RegexTokenizer, StringIndexer
+from pyspark.ml.feature import HashingTF, RegexTokenizer, StringIndexer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from jobtrawl.functions import patterns as P
 from jobtrawl.functions import text as X
-from jobtrawl.operators import analytics, dedup
+from jobtrawl.operators import dedup
 from jobtrawl.session import fresh_work_dir
 from jobtrawl.sources.tables import read_open_positions, read_stop_patterns
 
@@ -122,13 +122,12 @@ def language_training_labels(postings: DataFrame) -> DataFrame:
 
 
 def language_pipeline() -> Pipeline:
-    chars = RegexTokenizer(inputCol="text", outputCol="chars", pattern="", gaps=True, toLowercase=True,
-                           minTokenLength=1)
-    grams = NGram(n=3, inputCol="chars", outputCol="grams")
-    tf = HashingTF(inputCol="grams", outputCol="features", numFeatures=1 << 18)
+    words = RegexTokenizer(inputCol="text", outputCol="words", pattern="[\\p{L}]+", gaps=False,
+                           toLowercase=True)
+    tf = HashingTF(inputCol="words", outputCol="features", numFeatures=1 << 18)
     label = StringIndexer(inputCol="lang", outputCol="label")
     nb = NaiveBayes(featuresCol="features", labelCol="label", modelType="multinomial", smoothing=0.5)
-    return Pipeline(stages=[label, chars, grams, tf, nb])
+    return Pipeline(stages=[label, words, tf, nb])
 
 
 def posting_language_identification(spark: SparkSession, tables_dir: str) -> DataFrame:
