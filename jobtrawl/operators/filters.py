@@ -57,7 +57,7 @@ def marker_language_filter(df: DataFrame, col: str, markers, negate: bool = Fals
     """Rows whose text holds all markers (``negate=False``) or misses at least
     one (``negate=True``); NULL text is dropped either way."""
     cond = X.has_all_markers(col, markers)
-    return df.where(~cond if negate else cond)
+    return df.where(F.col(col).isNotNull() & (~cond if negate else cond))
 
 
 def non_local_language(df: DataFrame, location: str = "netherlands",
