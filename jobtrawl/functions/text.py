@@ -82,8 +82,14 @@ def mentions_relocation(c: str | Column) -> Column:
     return contains_ci(c, RELOCATION_WORD)
 
 
-def relocation_snippet(c: str | Column, spellings=SNIPPET_SPELLINGS,
-                       width: int = SNIPPET_WIDTH) -> Column:
+def relocation_snippet(c: str | Column) -> Column:
+    """The relocation context: ``reloc`` or ``Reloc`` with up to 100
+    characters on each side."""
+    return keyword_snippet(c, SNIPPET_SPELLINGS, SNIPPET_WIDTH)
+
+
+def keyword_snippet(c: str | Column, spellings=SNIPPET_SPELLINGS,
+                    width: int = SNIPPET_WIDTH) -> Column:
     """First match of ``.{1,w}(spelling).{1,w}`` with '.' crossing newlines.
 
     A leading ``.{1,w}`` makes the regex engine backtrack at every character

@@ -15,6 +15,16 @@ from jobtrawl.functions import text as X
 from jobtrawl.operators import filters
 
 
+def title_tokens(df: DataFrame, col: str = "title") -> DataFrame:
+    """One ``word`` row per title token (see ``text.title_words``)."""
+    return df.select(F.explode(X.title_words(col)).alias("word"))
+
+
+def description_tokens(df: DataFrame, col: str = "description") -> DataFrame:
+    """One ``word`` row per description token (see ``text.description_words``)."""
+    return df.select(F.explode(X.description_words(col)).alias("word"))
+
+
 def token_counts(df: DataFrame, tokens: Column, keep_empty: bool = True) -> DataFrame:
     """``(word, cnt)``: occurrences of each token, most frequent first, ties
     by word."""

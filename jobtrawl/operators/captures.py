@@ -70,6 +70,11 @@ def spread_for_python(df: DataFrame) -> DataFrame:
     return df
 
 
+def first_valid_capture(parsed: DataFrame, valid: Column) -> DataFrame:
+    """Per ``(run_id, url)``, the lowest attempt among the rows meeting ``valid``."""
+    return first_per_url(parsed.where(valid))
+
+
 def first_per_url(df: DataFrame) -> DataFrame:
     """Per ``(run_id, url)``, the row with the lowest attempt; exact copies
     of a capture tie and one of them is kept."""
@@ -134,6 +139,12 @@ def parse_search_captures(captures: DataFrame, search_filter: Column | None = No
 # Detail pages
 # --------------------------------------------------------------------------
 
+def pivot_criteria(criteria: Column, labels: dict[str, str] = CRITERIA_LABELS) -> dict[str, Column]:
+    """Label/value pairs as one column per known label (last repeat wins,
+    absent gives NULL), computed inside the row with no shuffle."""
+    return {name: _criterion(criteria, label) for name, label in labels.items()}
+
+
 def _criterion(criteria: Column, label: str) -> Column:
     """Value of the last criterion with exactly this label; NULL if absent."""
     return F.try_element_at(F.filter(criteria, lambda x: x["label"] == F.lit(label)), F.lit(-1))["value"]
@@ -145,14 +156,13 @@ def valid_detail_pages(captures: DataFrame) -> DataFrame:
     rows = captures.where((F.col("kind") == "detail") & (F.col("status") == 200))
     parsed = spread_for_python(rows).select("run_id", "url", "attempt", "capture_id",
                                             parse_pages("kind", "html").alias("p"))
-    valid = parsed.where(F.col("p.page_key") == VALID_DETAIL_PAGE_KEY)
-    return first_per_url(valid)
+    return first_valid_capture(parsed, F.col("p.page_key") == VALID_DETAIL_PAGE_KEY)
 
 
 def detail_rows(valid_details: DataFrame) -> DataFrame:
     """Detail rows (schema ``schemas.DETAILS``) from parsed valid captures."""
     crit = F.col("p.criteria")
-    out = {name: _criterion(crit, label) for name, label in CRITERIA_LABELS.items()}
+    out = pivot_criteria(crit)
     for name in LIST_FIELDS:
         out[name] = L.split_list_field(out[name])
     return valid_details.select(

@@ -299,3 +299,15 @@ def test_audit_matches_sequential_crawl(spark, scale):
     got = Counter({r["decision"]: r["n"] for r in audit.groupBy("decision").agg(F.count("*").alias("n")).collect()})
     assert got == _sequential_decisions(base)
     assert audit.count() == audit.select("run_id", "search_idx", "start", "card_pos").distinct().count()
+
+
+def test_skip_known_ids_and_conform(spark):
+    from jobtrawl.operators import ingest as I
+    cards = spark.createDataFrame([(1, "a"), (2, "b"), (None, "c")], "id bigint, title string")
+    known = spark.createDataFrame([(1,), (None,)], "id bigint")
+    assert sorted((r["title"] for r in I.skip_known_ids(cards, known).collect())) == ["b", "c"]
+    raw = spark.createDataFrame([("12", "2024-02-30", "t"), ("x", "2024-02-03", "u")],
+                                "id string, date string, title string")
+    out = I.conform_postings(raw)
+    assert out.columns == schemas.POSTING_COLUMNS
+    assert [(r["id"], r["date"]) for r in out.collect()] == [(12, None), (None, dt.date(2024, 2, 3))]
