@@ -151,9 +151,11 @@ def posting_language_identification(spark: SparkSession, tables_dir: str) -> Dat
 # Stop-list growth
 # --------------------------------------------------------------------------
 
-# A word joins the list when it occurs at least this often in the titles of
-# non-English postings that still pass the gate, and at most this share of its
-# occurrences falls in English postings.
+# A word joins the list when it occurs in at least this share of the titles of
+# non-English postings that still pass the gate (and at least GROWTH_MIN_COUNT
+# times), and at most GROWTH_MAX_ENGLISH_SHARE of its occurrences fall in
+# English postings. The share keeps the list bounded however large the table.
+GROWTH_MIN_SHARE = 0.001
 GROWTH_MIN_COUNT = 5
 GROWTH_MAX_ENGLISH_SHARE = 0.2
 GROWTH_MIN_LENGTH = 3
@@ -174,12 +176,14 @@ def stop_list_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
     while True:
         rnd += 1
         passing = postings.where(P.gate_passes("title", lists + [added]))
+        n_rows = passing.where(~X.is_english("description")).count()
+        need = max(GROWTH_MIN_COUNT, int(GROWTH_MIN_SHARE * n_rows + 0.999999))
         words = passing.select(X.is_english("description").alias("en"),
                                F.explode(X.title_words("title")).alias("word"))
         counts = (words.where(F.length("word") >= GROWTH_MIN_LENGTH).where(F.col("word").rlike("^\\p{L}+$"))
                   .groupBy("word").agg(F.count(F.when(~F.col("en"), True)).alias("non_english"),
                                        F.count(F.when(F.col("en"), True)).alias("english")))
-        new = (counts.where((F.col("non_english") >= GROWTH_MIN_COUNT)
+        new = (counts.where((F.col("non_english") >= need)
                             & (F.col("english") <= GROWTH_MAX_ENGLISH_SHARE * (F.col("english") + F.col("non_english"))))
                .orderBy(F.desc("non_english"), "word").collect())
         if not new:
