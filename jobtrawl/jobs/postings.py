@@ -468,3 +468,40 @@ def read_open_positions_projected(spark: SparkSession, tables_dir: str, columns=
 READ_OPEN_POSITIONS_SQL = """
 SELECT id, date, title, company, location FROM open_positions
 """
+
+
+# --------------------------------------------------------------------------
+# Review feedback for the stop lists
+# --------------------------------------------------------------------------
+
+def flag_rate_by_title_word(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per title word, how many reviewed postings use it and how many of them
+    reviewers rejected: words with a high rejection share are stop-list
+    candidates, words on the lists with a low share may be too broad.
+
+    Each distinct id counts once (its earliest stored row); a word counts
+    once per posting; only reviewed postings (flag not NULL) count."""
+    from jobtrawl.operators import dedup
+    first = dedup.dedup_keep_first(_postings(spark, tables_dir).select(
+        "id", "title", "manually_filtered_out", "ingest_seq").where(F.col("id").isNotNull()))
+    reviewed = first.where(F.col("manually_filtered_out").isNotNull() & F.col("title").isNotNull())
+    words = reviewed.select("manually_filtered_out", F.explode(F.array_distinct(
+        F.filter(X.title_words("title"), lambda w: w != ""))).alias("word"))
+    agg = words.groupBy("word").agg(
+        F.count(F.lit(1)).alias("reviewed"),
+        F.count(F.when(F.col("manually_filtered_out"), True)).alias("rejected"))
+    return (agg.withColumn("rejected_share", F.col("rejected").cast("double") / F.col("reviewed"))
+            .orderBy(F.desc("rejected"), F.asc("word")))
+
+
+FLAG_RATE_BY_TITLE_WORD_SQL = f"""
+WITH first AS (SELECT DISTINCT ON (id) id, title, manually_filtered_out FROM open_positions
+               WHERE id IS NOT NULL ORDER BY id, ingest_seq),
+w AS (SELECT manually_filtered_out AS f,
+             unnest(list_distinct(list_filter(string_split(regexp_replace(regexp_replace(lower(title),
+               '[,./\\-)(&–]', ' ', 'g'), '[ \\t\\n\\r\\f\\x0B]+', ' ', 'g'), ' '), lambda x: x <> ''))) AS word
+      FROM first WHERE manually_filtered_out IS NOT NULL AND title IS NOT NULL)
+SELECT word, count(*)::BIGINT AS reviewed, count(*) FILTER (WHERE f)::BIGINT AS rejected,
+       (count(*) FILTER (WHERE f))::DOUBLE / count(*) AS rejected_share
+FROM w GROUP BY word ORDER BY rejected DESC, word
+"""
