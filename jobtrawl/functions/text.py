@@ -60,10 +60,9 @@ def title_words(c: str | Column) -> Column:
 def description_words(c: str | Column) -> Column:
     """Array of description tokens: split at every single whitespace
     character, then ',' and '.' deleted; case kept, empty tokens kept."""
-    return F.transform(
-        F.split(col_of(c), WHITESPACE_CLASS, -1),
-        lambda w: F.translate(w, ",.", ""),
-    )
+    # ',' and '.' are not whitespace, so deleting them before the split gives
+    # the same tokens as deleting them from each token, without a lambda.
+    return F.split(F.translate(col_of(c), ",.", ""), WHITESPACE_CLASS, -1)
 
 
 def country_of(location: str | Column) -> Column:

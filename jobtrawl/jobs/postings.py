@@ -192,7 +192,7 @@ def description_document_frequency(spark: SparkSession, tables_dir: str) -> Data
     Tokens are made distinct within each row before the shuffle, so a word
     repeated many times in one text travels once."""
     df = _postings(spark, tables_dir).where(F.col("id").isNotNull())
-    words = F.array_distinct(F.filter(X.description_words("description"), lambda w: w != ""))
+    words = F.array_distinct(F.array_remove(X.description_words("description"), ""))
     pairs = df.select("id", F.explode(words).alias("word"))
     return (pairs.groupBy("word").agg(F.count_distinct("id").alias("postings"))
             .orderBy(F.desc("postings"), F.asc("word")))
