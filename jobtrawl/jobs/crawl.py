@@ -53,7 +53,18 @@ class IngestResult:
     cards: DataFrame
     details: DataFrame
     audit: DataFrame
-    appended: DataFrame
+    appended: DataFrame | None
+
+
+def audit(spark: SparkSession, captures: DataFrame, postings: DataFrame, stop_patterns: DataFrame,
+          state_dir: str, search_filter: Column | None = None) -> IngestResult:
+    """Parse and decide every card without appending anything (the first half
+    of ``ingest``; reports that need only the decisions stop here)."""
+    cards = write_once(C.parse_search_captures(captures, search_filter), f"{state_dir}/cards")
+    details = write_once(C.parse_detail_captures(captures), f"{state_dir}/details")
+    gate = P.gate_from_table("title", stop_patterns)
+    decided = write_once(I.audit_cards(cards, details, postings.select("id"), gate), f"{state_dir}/audit")
+    return IngestResult(cards, details, decided, None)
 
 
 def ingest(spark: SparkSession, captures: DataFrame, store: PostingsStore, stop_patterns: DataFrame,
@@ -67,15 +78,13 @@ def ingest(spark: SparkSession, captures: DataFrame, store: PostingsStore, stop_
     of re-deciding against a table that already holds the batch, and rewrites
     the same rows into the same load partition, so nothing is added twice and
     nothing is lost."""
-    cards = write_once(C.parse_search_captures(captures, search_filter), f"{state_dir}/cards")
-    details = write_once(C.parse_detail_captures(captures), f"{state_dir}/details")
     table = store.read(with_load_id=True).where(F.col(LOAD_ID) != load_key)
-    gate = P.gate_from_table("title", stop_patterns)
-    audit = write_once(I.audit_cards(cards, details, table.select("id"), gate), f"{state_dir}/audit")
+    decided = audit(spark, captures, table, stop_patterns, state_dir, search_filter)
     after = table.agg(F.max("ingest_seq")).first()[0]
-    rows = I.number_rows(I.accepted_rows(audit, cards, details), after if after is not None else 0)
+    rows = I.number_rows(I.accepted_rows(decided.audit, decided.cards, decided.details),
+                         after if after is not None else 0)
     store.append(I.postings_from(rows), load_key)
-    return IngestResult(cards, details, audit, store.read_load(load_key))
+    return IngestResult(decided.cards, decided.details, decided.audit, store.read_load(load_key))
 
 
 def _store_copy(spark: SparkSession, tables_dir: str, work: str) -> PostingsStore:
@@ -93,9 +102,15 @@ def _ingest_job(spark: SparkSession, tables_dir: str, name: str,
                   f"{work}/state", "crawl", search_filter)
 
 
+def _audit_job(spark: SparkSession, tables_dir: str, name: str) -> IngestResult:
+    return audit(spark, read_captures(spark, tables_dir), read_open_positions(spark, tables_dir),
+                 read_stop_patterns(spark, tables_dir), f"{fresh_work_dir(spark, name)}/state")
+
+
 def ingest_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One decision per parsed card, against the table before the captures."""
-    return _ingest_job(spark, tables_dir, "ingest_audit").audit
+    """One decision per parsed card, against the table before the captures,
+    written as the audit table."""
+    return _audit_job(spark, tables_dir, "ingest_audit").audit
 
 
 def ingest_captures(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -133,7 +148,7 @@ def refetch_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.max(F.struct("attempt", "status")).alias("_last"),
         F.max("usable").alias("_ok"))
     never = per_url.where(~F.col("_ok")).select("run_id", "kind", "url")
-    res = _ingest_job(spark, tables_dir, "refetch_queue")
+    res = _audit_job(spark, tables_dir, "refetch_queue")
     key = ["run_id", "search_idx", "start", "card_pos"]
     missing = (res.audit.where(F.col("decision") == I.DETAIL_MISSING).select(*key)
                .join(res.cards.select(*key, "link"), key)
