@@ -505,3 +505,20 @@ SELECT word, count(*)::BIGINT AS reviewed, count(*) FILTER (WHERE f)::BIGINT AS
        (count(*) FILTER (WHERE f))::DOUBLE / count(*) AS rejected_share
 FROM w GROUP BY word ORDER BY rejected DESC, word
 """
+
+
+def company_weekly_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Postings per company and posting week (the Monday on or before the
+    date): rows, repeats included, and distinct ids, to see which employers
+    drive changes in market volume. A company holding a large share of the
+    table costs one partial-aggregate row per week and map task."""
+    df = _postings(spark, tables_dir).withColumn("week", F.date_sub(F.next_day("date", "Mon"), 7))
+    return df.groupBy("company", "week").agg(F.count(F.lit(1)).alias("rows"),
+                                             F.count_distinct("id").alias("ids"))
+
+
+COMPANY_WEEKLY_VOLUME_SQL = """
+SELECT company, CAST(date_trunc('week', date) AS DATE) AS week, count(*)::BIGINT AS rows,
+       count(DISTINCT id)::BIGINT AS ids
+FROM open_positions GROUP BY 1, 2
+"""
