@@ -6,10 +6,11 @@ Each job takes ``(spark, tables_dir)``, reads whole tables named
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobtrawl.llm import decontamination, mixing, quality_rules, secret_scan, sharding
+from jobtrawl.llm import (decontamination, line_dedup, mixing, quality_rules, quality_votes, secret_scan, sharding,
+                          signature_trees, surrogates, toxicity)
 from jobtrawl.llm.text import words
 
 
@@ -54,3 +55,43 @@ def scan_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
               for i, kind in enumerate(secret_scan.BASE_KINDS)]
     return found.select("row.doc_id", *counts, F.sha2(secret_scan.listed(base), 256).alias("base_sha256"),
                         secret_scan.listed(F.col("spans")).alias("spans"))
+
+
+def delete_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the runs of lines that an earlier one has."""
+    deleted = line_dedup.delete_repeats(_read(spark, tables_dir, "documents").select("doc_id", "text"))
+    return deleted.select("row.doc_id", "text", "n_lines", "n_deleted")
+
+
+def replace_personal_data(spark: SparkSession, tables_dir: str, key: str = "rotate-this-key") -> DataFrame:
+    """Every document with made-up values in place of personal data."""
+    replaced = surrogates.replace_entities(_read(spark, tables_dir, "documents").select("doc_id", "text"), key)
+    return replaced.select("row.doc_id", "text", "n_replaced")
+
+
+def _held_out(folds: int, fold: int) -> Column:
+    """A fixed share of documents whose labels no model sees."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold, F.lit(False))
+
+
+def _score_documents(spark: SparkSession, tables_dir: str, method, label: str, folds: int, fold: int) -> DataFrame:
+    docs = _read(spark, tables_dir, "documents").select("doc_id", "text")
+    labels = _read(spark, tables_dir, "labels").where(~_held_out(folds, fold)).select("doc_id", F.col(label).alias("label"))
+    scored = method.score(docs, method.fit(docs, labels))
+    return scored.select("doc_id", _held_out(folds, fold).alias("held_out"), "score",
+                         (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is toxic, learned from three quarters of the labels."""
+    return _score_documents(spark, tables_dir, toxicity, "toxic", 4, 2)
+
+
+def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is of good quality, learned from four fifths of the labels."""
+    return _score_documents(spark, tables_dir, quality_votes, "quality", 5, 0)
+
+
+def group_similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents with the group of near copies that each belongs to."""
+    return signature_trees.label_components(_read(spark, tables_dir, "documents").select("doc_id", "text"))

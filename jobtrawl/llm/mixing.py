@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobtrawl.llm.numbering import number_rows
+from jobtrawl.llm.text import text_key, words
 
 MOST_COPIES = 3
 WEIGHTS = (1, 2, 3)
@@ -136,3 +137,12 @@ def mix(docs: DataFrame, order: list[str], weights: tuple[int, ...] = WEIGHTS) -
     return numbered.join(shared, F.col("source").eqNullSafe(F.col("_source")) & (F.col("size") == F.col("_size"))).select(
         *docs.columns, "source_size", "target",
         (F.col("_each") + F.when(F.col("_number") < F.col("_more"), 1).otherwise(0)).alias("copies"))
+
+
+def repeat_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> DataFrame:
+    """The mix itself: each document as often as it is taken, with its own columns."""
+    sized = docs.select(F.struct("*").alias("row")).select(
+        "row", "row.source", "row.doc_id", text_key(F.col("row.text")).alias("key"),
+        F.size(words(F.col("row.text"))).cast("long").alias("size"))
+    taken = mix(sized, ["doc_id", "key"], weights).where("copies > 0")
+    return taken.select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))).select("row.*")

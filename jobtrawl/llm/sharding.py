@@ -129,3 +129,9 @@ def with_keys(docs: DataFrame) -> DataFrame:
 def number_slots(sharded: DataFrame) -> DataFrame:
     """``sharded`` with ``slot``, counting from 0 in each shard."""
     return number_rows(sharded, ["shard"], ["doc_id", "size", "key"], "slot")
+
+
+def place_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
+    """``docs`` with the ``shard`` of each; a column of that name is replaced."""
+    own = [F.col("row")[c].alias(c) for c in docs.columns if c != "shard"]
+    return balance(with_keys(docs), shards).select(*own, "shard")
