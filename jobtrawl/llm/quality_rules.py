@@ -139,4 +139,7 @@ def judge(docs: DataFrame, rules: tuple[Rule, ...] = RULES, base: tuple[Rule, ..
 
 def keep_good(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """The documents that pass every rule, with their own columns."""
-    return judge(docs, rules).where("kept").select("row.*")
+    # Spark would move a filter below the projection and work out every count anew at each
+    # use; exploding one element or none has the same effect and stays in place.
+    once = F.explode(F.when(F.col("kept"), F.array(F.lit(True))))
+    return judge(docs, rules).select("row", once.alias("once")).select("row.*")
