@@ -51,7 +51,7 @@ def scan_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each document holds passwords, keys and tokens."""
     found = secret_scan.scan(_read(spark, tables_dir, "documents").select("doc_id", "text"))
     base = F.filter("spans", lambda s: s.rank < len(secret_scan.BASE_KINDS))
-    counts = [F.size(F.filter("spans", lambda s, i=i: s.rank == i)).cast("long").alias(f"n_{kind}")
+    counts = [F.size(F.filter(F.col("spans.rank"), lambda r: r == i)).cast("long").alias(f"n_{kind}")
               for i, kind in enumerate(secret_scan.BASE_KINDS)]
     return found.select("row.doc_id", *counts, F.sha2(secret_scan.listed(base), 256).alias("base_sha256"),
                         secret_scan.listed(F.col("spans")).alias("spans"))
