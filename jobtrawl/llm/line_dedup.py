@@ -26,15 +26,15 @@ GRAM_WORDS = 25
 
 
 def line_table(docs: DataFrame) -> DataFrame:
-    """``(doc, no, line, before, n)`` per line with words: its number among
+    """``(doc, at, no, line, before, n)`` per line with words: its place in the text and among
     such lines, its hash, the words before it and its own."""
-    lines = F.filter(F.split("text", "\n"), lambda x: F.trim(x, F.lit(" \t\x0b\x0c\r")) != "")
     parts = docs.where(F.col("text").isNotNull()).select("doc_id", "text").distinct().select(
         F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", text_key(F.col("text")).alias("key")).alias("doc"),
-        F.posexplode(lines).alias("no", "text")).select(
-        "doc", "no", F.xxhash64("text").alias("line"), F.size(words(F.col("text"))).cast("long").alias("n"))
-    earlier = Window.partitionBy("doc").orderBy("no").rowsBetween(Window.unboundedPreceding, -1)
-    return parts.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
+        F.posexplode(F.split("text", "\n")).alias("at", "text")).select(
+        "doc", "at", F.xxhash64("text").alias("line"), F.size(words(F.col("text"))).cast("long").alias("n")).where("n > 0")
+    earlier = Window.partitionBy("doc").orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
+    return parts.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0))).withColumn(
+        "no", F.count(F.lit(1)).over(earlier).cast("int"))
 
 
 def fingerprints(lines: DataFrame, gram_words: int = GRAM_WORDS) -> DataFrame:
@@ -48,7 +48,7 @@ def fingerprints(lines: DataFrame, gram_words: int = GRAM_WORDS) -> DataFrame:
 
 
 def repeated_runs(docs: DataFrame, gram_words: int = GRAM_WORDS) -> DataFrame:
-    """``(doc, first, last, kept_in, kept_at)``: runs of lines that occur earlier.
+    """``(doc, places, kept_in)``: runs of lines that occur earlier, as places in the text.
 
     A document's line hashes are fetched once per pair of documents and shift,
     as arrays of eight bytes a line; texts are not.
@@ -61,43 +61,35 @@ def repeated_runs(docs: DataFrame, gram_words: int = GRAM_WORDS) -> DataFrame:
         "doc", "no", F.col("one.doc").alias("kept_in"), (F.col("no") - F.col("one.no")).alias("shift"))
     # Fingerprints of one run share the shift; the run is extended from each stretch once.
     starts = later.groupBy("doc", "kept_in", "shift").agg(F.array_sort(F.collect_set("no")).alias("marks"))
-    hashes = lines.groupBy("doc").agg(F.transform(
-        F.array_sort(F.collect_list(F.struct("no", "line"))), lambda x: x.line).alias("hashes")).select(
-        F.col("doc").alias("_doc"), "hashes")
+    hashes = lines.groupBy("doc").agg(F.array_sort(F.collect_list(F.struct("no", "line", "at"))).alias("all")).select(
+        F.col("doc").alias("_doc"), F.col("all.line").alias("hashes"), F.col("all.at").alias("places"))
     own = starts.join(hashes, F.col("doc") == F.col("_doc")).drop("_doc")
-    both = own.join(hashes.withColumnRenamed("hashes", "others"), F.col("kept_in") == F.col("_doc"))
+    both = own.join(hashes.select("_doc", F.col("hashes").alias("others")), F.col("kept_in") == F.col("_doc"))
     differ = F.filter(F.sequence(F.lit(-1), F.size("hashes")), lambda i: (
         (i < 0) | (i >= F.size("hashes")) | (i < F.col("shift")) | (i - F.col("shift") >= F.size("others"))
         | (F.get("hashes", F.greatest(i, F.lit(0))) != F.get("others", F.greatest(i - F.col("shift"), F.lit(0))))))
-    edges = both.select("doc", "kept_in", "shift", "marks", differ.alias("differ"))
+    edges = both.select("doc", "kept_in", "places", "marks", differ.alias("differ"))
     # Between two neighbouring differences all lines agree.
     gaps = F.transform(F.sequence(F.lit(0), F.size("differ") - 2), lambda i: F.struct(
         (F.get("differ", i) + 1).alias("first"), (F.get("differ", i + 1) - 1).alias("last")))
-    runs = edges.select("doc", "kept_in", "shift", F.explode(F.filter(gaps, lambda g: F.exists(
+    runs = edges.select("doc", "kept_in", "places", F.explode(F.filter(gaps, lambda g: F.exists(
         "marks", lambda m: (m >= g.first) & (m <= g.last)))).alias("run"))
-    return runs.select("doc", "run.first", "run.last", "kept_in", (F.col("run.first") - F.col("shift")).alias("kept_at"))
+    return runs.select("doc", F.slice("places", F.col("run.first") + 1, F.col("run.last") - F.col("run.first") + 1).alias("places"),
+                       "kept_in")
 
 
 def delete_repeats(docs: DataFrame, gram_words: int = GRAM_WORDS) -> DataFrame:
     """``(row, text, n_lines, n_deleted)``: the text without its repeated runs;
     ``row`` holds all columns of the document as it was."""
     runs = repeated_runs(docs, gram_words).groupBy(F.col("doc").alias("_doc")).agg(
-        F.collect_set(F.struct("first", "last")).alias("runs"))
+        F.array_distinct(F.flatten(F.collect_set("places"))).alias("gone"))
     keyed = docs.select(F.struct("*").alias("row"), F.struct(
         F.col("doc_id").isNull().alias("unnamed"), "doc_id", text_key(F.col("text")).alias("key")).alias("doc"))
     found = keyed.join(runs, (F.col("doc.key") == F.col("_doc.key")) & F.col("doc.doc_id").eqNullSafe(
         F.col("_doc.doc_id")), "left")
-    lines = found.select("row", "runs", F.split("row.text", "\n").alias("lines"))
-    # Runs number the lines with words; blank lines take the number of the next such line.
-    blank = F.transform("lines", lambda x: F.trim(x, F.lit(" \t\x0b\x0c\r")) == "")
-    numbered = lines.select("row", "lines", "runs", blank.alias("blank"))
-    with_words = F.filter(F.sequence(F.lit(0), F.size("lines") - 1), lambda i: ~F.get("blank", i))
-    placed = numbered.select("row", "lines", "runs", F.when(F.col("runs").isNotNull(), with_words).alias("places"))
-    gone = F.flatten(F.transform("runs", lambda r: F.slice("places", r.first + 1, r.last - r.first + 1)))
-    marked = placed.select("row", "lines", "runs", F.array_distinct(gone).alias("gone"))
+    lines = found.select("row", "gone", F.split("row.text", "\n").alias("lines"))
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "gone")
-    return marked.select(
-        "row", F.when(F.col("runs").isNull(), F.col("row.text")).otherwise(F.array_join(
+    return lines.select(
+        "row", F.when(F.col("gone").isNull(), F.col("row.text")).otherwise(F.array_join(
             F.transform(kept, lambda i: F.get("lines", i)), "\n")).alias("text"),
-        F.greatest(F.size("lines"), F.lit(0)).alias("n_lines"),
-        F.coalesce(F.size("gone"), F.lit(0)).alias("n_deleted"))
+        F.coalesce(F.size("lines"), F.lit(0)).alias("n_lines"), F.coalesce(F.size("gone"), F.lit(0)).alias("n_deleted"))
