@@ -1,13 +1,13 @@
 """Find benchmark passages in documents with spaced seeds.
 
-A spaced seed is a fixed mask over consecutive words: words at ``1`` are
-hashed together, words at ``0`` may be anything. A passage with some words
+A spaced seed is a fixed mask over ``SPAN`` consecutive words: some pairs of
+neighbours are hashed together, the words between may be anything. A passage with some words
 exchanged therefore still shares hashes with the benchmark item. A shared
 hash fixes how document and item line up; comparing them word by word along
 that line tells which words of the item the document really holds.
 
 Words are runs of letters and digits, in lower case. Defined results: null
-and empty texts match nothing; benchmark items shorter than the longest mask
+and empty texts match nothing; benchmark items shorter than a mask
 are too short to prove a leak and are left out; repeated rows are reported
 alike; extra columns are ignored.
 """
@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 
 from jobtrawl.llm.text import text_key
 
-MASKS = ("1101100111", "1110010111")
+# Where the pairs start: the masks 1101100011 and 1100110011.
+MASKS = ((0, 3, 8), (0, 4, 8))
+SPAN = 10
 FOUND_SHARE = 0.6
 NEIGHBOURS = 2
 # Benchmark hashes are sent to every executor up to this number (about 50 MB); beyond, Spark
@@ -31,34 +33,32 @@ def _tokens(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), "[^\\p{L}\\p{N}]+"), "")
 
 
-def seed_hashes(texts: DataFrame, masks: tuple[str, ...] = MASKS) -> DataFrame:
+def seed_hashes(texts: DataFrame) -> DataFrame:
     """``(id, at, hash)`` for each mask at each place of the texts ``(id, w)``."""
-    span = max(map(len, masks))
+    pairs = F.transform(F.sequence(F.lit(0), F.size("w") - 2), lambda i: F.xxhash64(F.get("w", i), F.get("w", i + 1)))
+    paired = texts.where(F.size("w") >= SPAN).select("id", (F.size("w") - SPAN + 1).alias("places"), pairs.alias("p"))
 
-    def hashed(mask: str) -> Column:
-        kept = [i for i, c in enumerate(mask) if c == "1"]
-        return F.transform(F.sequence(F.lit(0), F.size("w") - span), lambda at: F.xxhash64(
-            F.lit(mask), *[F.get("w", at + i) for i in kept]))
+    def hashed(number: int, mask: tuple[int, ...]) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.col("places") - 1), lambda at: F.xxhash64(
+            F.lit(number), *[F.get("p", at + i) for i in mask]))
 
-    long_enough = texts.where(F.size("w") >= span)
-    both = long_enough.select("id", (F.size("w") - span + 1).alias("places"),
-                              F.posexplode(F.concat(*[hashed(m) for m in masks])).alias("n", "hash"))
+    hashes = F.concat(*[hashed(number, mask) for number, mask in enumerate(MASKS)])
+    both = paired.select("id", "places", F.posexplode(hashes).alias("n", "hash"))
     return both.select("id", F.pmod("n", "places").alias("at"), "hash")
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, masks: tuple[str, ...] = MASKS,
-               found_share: float = FOUND_SHARE) -> DataFrame:
+def find_leaks(docs: DataFrame, benchmark: DataFrame, found_share: float = FOUND_SHARE) -> DataFrame:
     """``(key, item_id, words_found, item_words)``: texts that hold at least
     ``found_share`` of an item's words in place. ``key`` is the text's
     :func:`~jobtrawl.llm.text.text_key`."""
     items = benchmark.select("item_id", _tokens(F.col("text")).alias("w")).where(
-        F.size("w") >= max(map(len, masks))).distinct().checkpoint()
-    tests = seed_hashes(items.select(F.struct("item_id", F.xxhash64("w").alias("text")).alias("id"), "w"), masks).select(
+        F.size("w") >= SPAN).distinct().checkpoint()
+    tests = seed_hashes(items.select(F.struct("item_id", F.xxhash64("w").alias("text")).alias("id"), "w")).select(
         F.col("id").alias("item"), F.col("at").alias("item_at"), F.col("hash").alias("_hash")).checkpoint()
     if tests.count() <= BROADCAST_ROWS:
         tests = F.broadcast(tests)
     texts = docs.select(text_key(F.col("text")).alias("key"), "text")
-    hits = (seed_hashes(texts.select(F.col("key").alias("id"), _tokens(F.col("text")).alias("w")), masks)
+    hits = (seed_hashes(texts.select(F.col("key").alias("id"), _tokens(F.col("text")).alias("w")))
             .join(tests, F.col("hash") == F.col("_hash"))
             .select(F.col("id").alias("hit_key"), "item", (F.col("at") - F.col("item_at")).alias("shift")).distinct())
     lined_up = hits.groupBy("hit_key", "item").agg(F.collect_set("shift").alias("shifts")).checkpoint()
