@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 from jobtrawl.llm.text import ascii_lower, text_key, words
 from jobtrawl.operators.components import connected_components
 
-BAND_ROWS = 5
+BAND_ROWS = 4
 MISS = 1e-12
 BLOCK_SHINGLES = 1_500_000
 BITS = 4096

@@ -19,7 +19,9 @@ def words(text: Column) -> Column:
 
 def ascii_lower(text: Column) -> Column:
     """The text with A-Z, and no other letter, in lower case."""
-    return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    # A text of as many bytes as characters is all ASCII, and lower() is much faster.
+    ascii_only = F.octet_length(text) == F.length(text)
+    return F.when(ascii_only, F.lower(text)).otherwise(F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"))
 
 
 def text_key(text: Column) -> Column:
