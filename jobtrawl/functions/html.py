@@ -14,7 +14,6 @@ are dropped, and script/style/template text is left out of every text value.
 
 from __future__ import annotations
 
-import functools
 import re
 from html.parser import HTMLParser
 
@@ -54,8 +53,10 @@ class _TreeBuilder(HTMLParser):
         self.root = Node("#document", {})
         self.stack = [self.root]
         self.silent = 0
+        self.text_continues = False
 
     def handle_starttag(self, tag, attrs):
+        self.text_continues = False
         node = Node(tag, {k: (v if v is not None else "") for k, v in attrs})
         self.stack[-1].children.append(node)
         if tag not in VOID_TAGS:
@@ -67,6 +68,7 @@ class _TreeBuilder(HTMLParser):
         self.stack[-1].children.append(Node(tag, {k: (v if v is not None else "") for k, v in attrs}))
 
     def handle_endtag(self, tag):
+        self.text_continues = False
         for i in range(len(self.stack) - 1, 0, -1):
             if self.stack[i].tag == tag:
                 for node in self.stack[i:]:
@@ -76,8 +78,19 @@ class _TreeBuilder(HTMLParser):
                 return
 
     def handle_data(self, data):
-        if not self.silent and data:
-            self.stack[-1].children.append(data)
+        """The tokenizer hands over text in pieces, for example around a bare
+        ``<``; pieces with no tag or comment between them are one text node."""
+        if self.silent or not data:
+            return
+        siblings = self.stack[-1].children
+        if self.text_continues and siblings and isinstance(siblings[-1], str):
+            siblings[-1] += data
+        else:
+            siblings.append(data)
+        self.text_continues = True
+
+    def handle_comment(self, data):
+        self.text_continues = False
 
 
 def parse(html: str) -> Node:
@@ -91,8 +104,18 @@ _SELECTOR = re.compile(r"^(?P<tag>[a-zA-Z][\w-]*)?(?:\.(?P<cls>[\w-]+))?"
                        r"(?:\[\s*(?P<attr>[\w-]+)\s*=\s*[\"']?(?P<val>[^\"'\]]*)[\"']?\s*\])?$")
 
 
-@functools.lru_cache(maxsize=64)
+# Compiled selectors. A plain dict travels with the functions that use it to workers
+# without this package, which a caching decorator does not.
+_COMPILED: dict = {}
+
+
 def compile_selector(selector: str):
+    if selector not in _COMPILED:
+        _COMPILED[selector] = _compile(selector)
+    return _COMPILED[selector]
+
+
+def _compile(selector: str):
     m = _SELECTOR.match(selector.strip())
     if not m or not any(m.group(g) for g in ("tag", "cls", "attr")):
         raise ValueError(f"unsupported selector {selector!r}")

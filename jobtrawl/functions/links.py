@@ -15,7 +15,7 @@ def urn_to_id(urn: str | Column) -> Column:
     """The last ':'-separated segment as a BIGINT when it is all digits;
     NULL otherwise (or when it does not fit)."""
     seg = F.substring_index(col_of(urn), ":", -1)
-    return F.when(seg.rlike("^[0-9]+$"), seg.try_cast("bigint"))
+    return F.when(seg.rlike("^[0-9]+\\z"), seg.try_cast("bigint"))
 
 
 def strip_url_query(url: str | Column) -> Column:

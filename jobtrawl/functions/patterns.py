@@ -35,10 +35,6 @@ LOCAL_TITLE_STOP_WORDS = (
 # Lists that make up the title gate, in the order they are checked.
 GATE_LISTS = ("language", "role")
 
-# Stop lists are configuration, collected to the driver to become regex
-# literals; anything bigger than this is not a stop list.
-MAX_STOP_PATTERNS = 20_000
-
 
 def alternation(patterns) -> str:
     return "|".join(f"(?:{p})" for p in patterns)
@@ -66,12 +62,11 @@ def gate_passes(c: str | Column, stop_lists) -> Column:
 
 def load_stop_lists(stop_patterns: DataFrame, lists=GATE_LISTS) -> dict[str, list[tuple[int, str]]]:
     """Collect the named stop lists as ``{list_name: [(pattern_id, pattern), ...]}``
-    in ``pos`` order. The table is configuration with a checked size bound."""
+    in ``pos`` order. The table is fixed configuration of a few
+    dozen rows, which become literals of the plan."""
     rows = (stop_patterns.where(F.col("list_name").isin(list(lists)))
             .select("list_name", "pos", "pattern_id", "pattern")
-            .limit(MAX_STOP_PATTERNS + 1).collect())
-    if len(rows) > MAX_STOP_PATTERNS:
-        raise ValueError(f"more than {MAX_STOP_PATTERNS} stop patterns; not a stop list")
+            .collect())
     out: dict[str, list[tuple[int, str]]] = {name: [] for name in lists}
     for r in sorted(rows, key=lambda r: (list(lists).index(r["list_name"]), r["pos"], r["pattern_id"])):
         out[r["list_name"]].append((r["pattern_id"], r["pattern"]))

@@ -151,7 +151,7 @@ def refetch_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
     res = _audit_job(spark, tables_dir, "refetch_queue")
     key = ["run_id", "search_idx", "start", "card_pos"]
     missing = (res.audit.where(F.col("decision") == I.DETAIL_MISSING).select(*key)
-               .join(res.cards.select(*key, "link"), key)
+               .transform(I.at_cards, res.cards.select(*key, "link"))
                .select("run_id", F.lit("detail").alias("kind"), F.col("link").alias("url")))
     wanted = never.unionByName(missing).where(F.col("url").isNotNull()).distinct()
     return wanted.join(per_url, ["run_id", "kind", "url"], "left").select(

@@ -17,6 +17,7 @@ partitions); models are saved below the session's checkpoint folder.
 from __future__ import annotations
 
 import re
+from urllib.parse import unquote
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
@@ -29,7 +30,7 @@ from jobtrawl.functions import patterns as P
 from jobtrawl.functions import text as X
 from jobtrawl.operators import dedup
 from jobtrawl.session import fresh_work_dir
-from jobtrawl.sources.tables import read_open_positions, read_stop_patterns
+from jobtrawl.sources.tables import read_open_positions, read_stop_patterns, read_table
 
 # --------------------------------------------------------------------------
 # Manual flag classifier
@@ -158,16 +159,19 @@ def posting_language_identification(spark: SparkSession, tables_dir: str) -> Dat
 GROWTH_MIN_SHARE = 0.001
 GROWTH_MIN_COUNT = 5
 GROWTH_MAX_ENGLISH_SHARE = 0.2
-GROWTH_MIN_LENGTH = 3
 
 
 def stop_list_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rounds of stop-list growth: ``(round, word, pattern, non_english,
     english)`` for each word added. Each round recounts title words over the
     postings the grown gate still passes, so one round's additions change the
-    next round's counts; growth stops when a round adds nothing."""
-    postings = read_open_positions(spark, tables_dir).select("title", "description").where(
-        F.col("title").isNotNull() & F.col("description").isNotNull()).checkpoint()
+    next round's counts; growth stops when a round adds nothing. Words that
+    the crawl searches for are never added."""
+    postings = read_open_positions(spark, tables_dir).where(
+        F.col("title").isNotNull() & F.col("description").isNotNull()).select(
+        "title", X.is_english("description").alias("en")).checkpoint()
+    searched = {word for r in read_table(spark, tables_dir, "search_keywords").collect()
+                for word in unquote(r["keyword"]).lower().split()}
     loaded = P.load_stop_lists(read_stop_patterns(spark, tables_dir))
     lists = [[p for _, p in loaded[name]] for name in P.GATE_LISTS]
     added: list[str] = []
@@ -176,11 +180,10 @@ def stop_list_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
     while True:
         rnd += 1
         passing = postings.where(P.gate_passes("title", lists + [added]))
-        n_rows = passing.where(~X.is_english("description")).count()
+        n_rows = passing.where(~F.col("en")).count()
         need = max(GROWTH_MIN_COUNT, int(GROWTH_MIN_SHARE * n_rows + 0.999999))
-        words = passing.select(X.is_english("description").alias("en"),
-                               F.explode(X.title_words("title")).alias("word"))
-        counts = (words.where(F.length("word") >= GROWTH_MIN_LENGTH).where(F.col("word").rlike("^\\p{L}+$"))
+        words = passing.select("en", F.explode(X.title_words("title")).alias("word"))
+        counts = (words.where(F.col("word").rlike("^\\p{L}+$") & ~F.lower("word").isin(*searched))
                   .groupBy("word").agg(F.count(F.when(~F.col("en"), True)).alias("non_english"),
                                        F.count(F.when(F.col("en"), True)).alias("english")))
         new = (counts.where((F.col("non_english") >= need)

@@ -375,9 +375,7 @@ def stop_pattern_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
     is exploded and counted, and the pattern table, a small configuration
     table, is joined back so that patterns without hits report zeros."""
     stops = read_stop_patterns(spark, tables_dir)
-    rows = stops.select("pattern_id", "pattern").limit(P.MAX_STOP_PATTERNS + 1).collect()
-    if len(rows) > P.MAX_STOP_PATTERNS:
-        raise ValueError("stop pattern table too large")
+    rows = stops.select("pattern_id", "pattern").collect()
     titles = (_postings(spark, tables_dir).where(F.col("title").isNotNull())
               .groupBy("title").agg(F.count(F.lit(1)).alias("n")))
     hits = F.filter(F.array(*[
@@ -385,7 +383,7 @@ def stop_pattern_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
         for r in rows]), lambda x: x.isNotNull()) if rows else F.array().cast("array<bigint>")
     per_pattern = (titles.select("n", F.explode(hits).alias("pattern_id"))
                    .groupBy("pattern_id").agg(F.sum("n").alias("rows"), F.count(F.lit(1)).alias("titles")))
-    return (F.broadcast(stops).join(per_pattern, "pattern_id", "left")
+    return (stops.join(per_pattern, "pattern_id", "left")
             .select("pattern_id", "list_name", "pattern",
                     F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
                     F.coalesce("titles", F.lit(0)).cast("bigint").alias("titles")))

@@ -57,19 +57,6 @@ def item_count(html: str | Column) -> Column:
     return F.pandas_udf(H.item_count_batch, returnType=T.IntegerType())(html)
 
 
-def spread_for_python(df: DataFrame) -> DataFrame:
-    """Give the Python step at least one task per core.
-
-    Large inputs already scan as many partitions and pass through untouched;
-    a scan with fewer partitions than the cluster has cores (a few big files)
-    is spread round-robin first, which costs one shuffle of a small input and
-    keeps the page parse off a single core."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def first_valid_capture(parsed: DataFrame, valid: Column) -> DataFrame:
     """Per ``(run_id, url)``, the lowest attempt among the rows meeting ``valid``."""
     return first_per_url(parsed.where(valid))
@@ -92,7 +79,7 @@ def valid_search_pages(captures: DataFrame, search_filter: Column | None = None)
     rows = captures.where((F.col("kind") == "search") & (F.col("status") == 200))
     if search_filter is not None:
         rows = rows.where(search_filter)
-    parsed = spread_for_python(rows).select("run_id", "url", "attempt", "capture_id", "search_idx", "start",
+    parsed = rows.select("run_id", "url", "attempt", "capture_id", "search_idx", "start",
                          parse_pages("kind", "html").alias("p"))
     return first_per_url(parsed).select("run_id", "url", "search_idx", "start", "capture_id",
                                         F.col("p.n_items").alias("n_items"), F.col("p.cards").alias("cards"))
@@ -154,7 +141,7 @@ def valid_detail_pages(captures: DataFrame) -> DataFrame:
     """The valid capture of each detail URL: lowest attempt with status 200
     whose first page key is the job-details key. Parsed fields kept."""
     rows = captures.where((F.col("kind") == "detail") & (F.col("status") == 200))
-    parsed = spread_for_python(rows).select("run_id", "url", "attempt", "capture_id",
+    parsed = rows.select("run_id", "url", "attempt", "capture_id",
                                             parse_pages("kind", "html").alias("p"))
     return first_valid_capture(parsed, F.col("p.page_key") == VALID_DETAIL_PAGE_KEY)
 
@@ -194,9 +181,9 @@ def capture_validity(captures: DataFrame) -> DataFrame:
 
     Only detail pages with status 200 need their page key, which a scanner
     reads from the head of the page without building a tree."""
-    rows = spread_for_python(captures).select(
+    rows = captures.select(
         "capture_id", "run_id", "kind", "url", "attempt", "status",
-        F.when((F.col("kind") == "detail") & (F.col("status") == 200), page_key("html")).alias("page_key"))
+        page_key(F.when((F.col("kind") == "detail") & (F.col("status") == 200), F.col("html"))).alias("page_key"))
     per_capture = rows.groupBy("capture_id").agg(
         F.count(F.lit(1)).cast("int").alias("copies"),
         *[F.first(c).alias(c) for c in ("run_id", "kind", "url", "attempt", "status", "page_key")])
@@ -239,7 +226,7 @@ def search_depth(captures: DataFrame) -> DataFrame:
     searches = (captures.where(F.col("kind") == "search").groupBy("run_id", "search_idx")
                 .agg(F.count(F.lit(1)).alias("_n")).drop("_n"))
     valid = first_per_url(
-        spread_for_python(captures.where((F.col("kind") == "search") & (F.col("status") == 200)))
+        captures.where((F.col("kind") == "search") & (F.col("status") == 200))
         .select("run_id", "url", "attempt", "capture_id", "search_idx", "start", item_count("html").alias("n_items")))
     per = valid.groupBy("run_id", "search_idx").agg(
         F.count_distinct("start").cast("int").alias("valid_pages"),

@@ -19,14 +19,9 @@ def search_plan(keywords: DataFrame, locations: DataFrame, base_url: str = SEARC
     ``search_idx = keyword_pos * n_locations + location_pos``. Keywords and
     locations go into the URL exactly as stored (already URL-encoded).
 
-    The pairing is an equi-join of each keyword with the location list on a
-    constant key; the location list is a small configuration table (size
-    checked), broadcast to every keyword partition."""
+    Both lists are configuration, so every pair is wanted."""
     n_loc = locations.count()
-    if n_loc > 100_000:
-        raise ValueError("location list too large to broadcast")
-    locs = F.broadcast(locations.select("location_pos", "location", F.lit(0).alias("_k")))
-    pairs = keywords.select("keyword_pos", "keyword", F.lit(0).alias("_k")).join(locs, "_k")
+    pairs = keywords.select("keyword_pos", "keyword").crossJoin(locations.select("location_pos", "location"))
     return pairs.select(
         (F.col("keyword_pos") * n_loc + F.col("location_pos")).cast("int").alias("search_idx"),
         "keyword", "location",

@@ -45,7 +45,8 @@ class PostingsStore:
         jpath = sc._jvm.org.apache.hadoop.fs.Path(path)
         return jpath.getFileSystem(sc._jsc.hadoopConfiguration()), jpath
 
-    def _versions(self) -> list[int]:
+    def _versions(self, finished: bool = True) -> list[int]:
+        """Version numbers; with ``finished=False`` also those of writes that died."""
         fs, root = self._fs_path(self.root)
         if not fs.exists(root):
             return []
@@ -53,7 +54,7 @@ class PostingsStore:
         for st in fs.listStatus(root):
             name = st.getPath().getName()
             if st.isDirectory() and name.startswith("v") and name[1:].isdigit():
-                if fs.exists(self._fs_path(f"{self.root}/{name}/_SUCCESS")[1]):
+                if not finished or fs.exists(self._fs_path(f"{self.root}/{name}/_SUCCESS")[1]):
                     done.append(int(name[1:]))
         return sorted(done)
 
@@ -82,9 +83,10 @@ class PostingsStore:
 
     # -- writes ----------------------------------------------------------
     def _write_version(self, df: DataFrame, load_key: str = BASE_LOAD) -> str:
-        versions = self._versions()
+        versions = self._versions(finished=False)
         path = self._version_path((versions[-1] + 1) if versions else 1)
-        (df.select(*self.columns).withColumn(LOAD_ID, F.lit(load_key))
+        load = F.col(LOAD_ID) if LOAD_ID in df.columns else F.lit(load_key)
+        (df.select(*self.columns, load.alias(LOAD_ID))
          .write.mode("errorifexists").partitionBy(LOAD_ID).parquet(path))
         return path
 
@@ -95,7 +97,10 @@ class PostingsStore:
         return self._write_version(df)
 
     def replace(self, df: DataFrame) -> str:
-        """Write ``df`` as a new version; it becomes current on success."""
+        """Write ``df`` as a new version; it becomes current on success.
+
+        Rows read with their load id keep it, so that a replayed append still
+        finds and replaces its own rows."""
         return self._write_version(df)
 
     def clear(self) -> str:
