@@ -67,6 +67,13 @@ def audit(spark: SparkSession, captures: DataFrame, postings: DataFrame, stop_pa
     return IngestResult(cards, details, decided, None)
 
 
+def accepted_postings(decided: IngestResult, table: DataFrame) -> DataFrame:
+    """The accepted cards as postings, numbered above every row of ``table``."""
+    after = table.agg(F.max("ingest_seq")).first()[0]
+    rows = I.accepted_rows(decided.audit, decided.cards, decided.details)
+    return I.postings_from(I.number_rows(rows, after if after is not None else 0))
+
+
 def ingest(spark: SparkSession, captures: DataFrame, store: PostingsStore, stop_patterns: DataFrame,
            state_dir: str, load_key: str, search_filter: Column | None = None) -> IngestResult:
     """Decide every card of ``captures`` against ``store`` and append the
@@ -80,24 +87,14 @@ def ingest(spark: SparkSession, captures: DataFrame, store: PostingsStore, stop_
     nothing is lost."""
     table = store.read(with_load_id=True).where(F.col(LOAD_ID) != load_key)
     decided = audit(spark, captures, table, stop_patterns, state_dir, search_filter)
-    after = table.agg(F.max("ingest_seq")).first()[0]
-    rows = I.number_rows(I.accepted_rows(decided.audit, decided.cards, decided.details),
-                         after if after is not None else 0)
-    store.append(I.postings_from(rows), load_key)
+    store.append(accepted_postings(decided, table), load_key)
     return IngestResult(decided.cards, decided.details, decided.audit, store.read_load(load_key))
 
 
-def _store_copy(spark: SparkSession, tables_dir: str, work: str) -> PostingsStore:
-    """A writable copy of the given postings table for jobs that change it."""
-    store = PostingsStore(spark, f"{work}/open_positions")
-    store.create(read_open_positions(spark, tables_dir))
-    return store
-
-
 def _ingest_job(spark: SparkSession, tables_dir: str, name: str,
                 search_filter: Column | None = None) -> IngestResult:
     work = fresh_work_dir(spark, name)
-    store = _store_copy(spark, tables_dir, work)
+    store = PostingsStore(spark, f"{work}/open_positions", base=read_open_positions(spark, tables_dir))
     return ingest(spark, read_captures(spark, tables_dir), store, read_stop_patterns(spark, tables_dir),
                   f"{work}/state", "crawl", search_filter)
 

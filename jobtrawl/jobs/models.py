@@ -101,6 +101,8 @@ LANGUAGE_MARKERS = {
     "zh": ["的", "我们", "和", "工作", "您"],
 }
 MARKER_MARGIN = 3
+# The model learns from at most this many postings, spread evenly over the table.
+LANGUAGE_TRAINING_ROWS = 20_000
 
 
 def _marker_hits(tokens, words):
@@ -123,7 +125,7 @@ def language_training_labels(postings: DataFrame) -> DataFrame:
 
 
 def language_pipeline() -> Pipeline:
-    words = RegexTokenizer(inputCol="text", outputCol="words", pattern="[\\p{L}]+", gaps=False,
+    words = RegexTokenizer(inputCol="description", outputCol="words", pattern="[\\p{L}]+", gaps=False,
                            toLowercase=True)
     tf = HashingTF(inputCol="words", outputCol="features", numFeatures=1 << 18)
     label = StringIndexer(inputCol="lang", outputCol="label")
@@ -131,16 +133,18 @@ def language_pipeline() -> Pipeline:
     return Pipeline(stages=[label, words, tf, nb])
 
 
-def posting_language_identification(spark: SparkSession, tables_dir: str) -> DataFrame:
+def posting_language_identification(spark: SparkSession, tables_dir: str,
+                                    training_rows: int = LANGUAGE_TRAINING_ROWS) -> DataFrame:
     """``(ingest_seq, id, language, confidence)`` for every posting with a
-    description."""
+    description. The model is fitted on ``training_rows`` of them."""
     postings = read_open_positions(spark, tables_dir)
-    labelled = language_training_labels(postings).withColumn("text", F.col("description")).checkpoint()
+    sample = postings.where(F.col("description").isNotNull()).orderBy(F.xxhash64("ingest_seq")).limit(training_rows)
+    labelled = language_training_labels(sample).checkpoint()
     model = language_pipeline().fit(labelled)
     model.write().save(f"{fresh_work_dir(spark, 'posting_language_identification')}/model")
     names = model.stages[0].labels
-    rows = postings.where(F.col("description").isNotNull()).withColumn("text", F.col("description")) \
-        .withColumn("lang", F.lit(names[0]))
+    rows = postings.where(F.col("description").isNotNull()).select(
+        "ingest_seq", "id", "description", F.lit(names[0]).alias("lang"))
     scored = model.transform(rows)
     probs = _to_array("probability")
     lang = F.element_at(F.array(*[F.lit(n) for n in names]), F.col("prediction").cast("int") + 1)

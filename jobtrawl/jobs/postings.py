@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from jobtrawl import schemas
 from jobtrawl.functions import patterns as P
 from jobtrawl.functions import text as X
-from jobtrawl.operators import analytics, filters
+from jobtrawl.operators import analytics, dedup, filters
 from jobtrawl.sources.tables import read_open_positions, read_stop_patterns, scan_postings, table_path
 
 POSTING_COLS = ", ".join(schemas.POSTING_COLUMNS)
@@ -189,12 +189,15 @@ def gate_survivor_title_words(spark: SparkSession, tables_dir: str) -> DataFrame
 def description_document_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per description word, the number of distinct postings using it.
 
-    Tokens are made distinct within each row before the shuffle, so a word
-    repeated many times in one text travels once."""
+    Rows that use a word are counted by a partial aggregate, one row per word and
+    task in the shuffle. Only ids stored on several rows can count twice; what
+    they count too much is worked out from their rows alone and taken off."""
     df = _postings(spark, tables_dir).where(F.col("id").isNotNull())
-    words = F.array_distinct(F.array_remove(X.description_words("description"), ""))
-    pairs = df.select("id", F.explode(words).alias("word"))
-    return (pairs.groupBy("word").agg(F.count_distinct("id").alias("postings"))
+    words = F.explode(F.array_distinct(F.array_remove(X.description_words("description"), ""))).alias("word")
+    repeated = df.join(dedup.duplicate_ids(df), "id", "left_semi")
+    too_many = repeated.select("id", words).groupBy("id", "word").agg((1 - F.count(F.lit(1))).alias("n")).where("n < 0")
+    counted = df.select(words, F.lit(1).cast("bigint").alias("n")).unionByName(too_many.select("word", "n"))
+    return (counted.groupBy("word").agg(F.sum("n").alias("postings"))
             .orderBy(F.desc("postings"), F.asc("word")))
 
 

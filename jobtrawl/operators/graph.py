@@ -1,11 +1,8 @@
 """Connected components of the company-name / company-link graph.
 
 Nodes are distinct company texts and distinct link texts; a row with both
-joins them. Each company carries a label, the smallest company text known to
-be connected to it. One round sends labels company -> link -> company as two
-joins with partial ``min`` aggregates; rounds repeat until no label changes.
-Labels are checkpointed every round, so the plan does not grow with the
-number of rounds and a lost executor recomputes one round, not all of them.
+joins them. Names sort before links, so the smallest node of a component is its
+smallest company text.
 
 The edge list holds each (company, link) pair once, so a company with a
 third of all rows contributes only as many edges as it has distinct links.
@@ -16,27 +13,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jobtrawl.operators.components import connected_components
+
 
 def company_components(postings: DataFrame) -> DataFrame:
     """``(company, component, names, links)`` per distinct company text;
     ``component`` is the smallest company text (by code point) in it."""
-    edges = (postings.where(F.col("company").isNotNull() & F.col("company_link").isNotNull())
-             .select("company", F.col("company_link").alias("link")).distinct()).checkpoint()
-    labels = (postings.where(F.col("company").isNotNull()).select("company").distinct()
-              .withColumn("label", F.col("company"))).checkpoint()
-    while True:
-        link_labels = edges.join(labels, "company").groupBy("link").agg(F.min("label").alias("label"))
-        reached = edges.join(link_labels, "link").select("company", "label")
-        new = (labels.unionByName(reached).groupBy("company").agg(F.min("label").alias("label"))
-               .checkpoint())
-        changed = new.join(labels.withColumnRenamed("label", "_old"), "company").where(
-            F.col("label") != F.col("_old")).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
-    names = labels.groupBy("label").agg(F.count(F.lit(1)).cast("int").alias("names"))
-    links = (edges.join(labels, "company").select("label", "link").distinct()
-             .groupBy("label").agg(F.count(F.lit(1)).cast("int").alias("links")))
-    return (labels.join(names, "label").join(links, "label", "left")
-            .select("company", F.col("label").alias("component"), "names",
-                    F.coalesce("links", F.lit(0)).alias("links")))
+    name, link = F.concat(F.lit("c"), "company"), F.concat(F.lit("l"), "company_link")
+    edges = postings.select(name.alias("u"), link.alias("v")).where("u is not null and v is not null").distinct()
+    found = connected_components(edges).select("node", F.substring("root", 2, 2 ** 31 - 1).alias("component"))
+    alone = postings.where("company is not null and company_link is null").select(
+        name.alias("node"), F.col("company").alias("component")).distinct().join(found.select("node"), "node", "left_anti")
+    nodes = found.unionByName(alone).select(
+        F.substring("node", 2, 2 ** 31 - 1).alias("company"), F.col("node").startswith("c").alias("named"), "component").checkpoint()
+    sizes = nodes.groupBy("component").agg(F.count(F.when(F.col("named"), True)).cast("int").alias("names"),
+                                           F.count(F.when(~F.col("named"), True)).cast("int").alias("links"))
+    return nodes.where("named").join(sizes, "component").select("company", "component", "names", "links")

@@ -136,6 +136,7 @@ TABLE_SCHEMAS = {
     "search_locations": SEARCH_LOCATIONS,
     "stop_patterns": STOP_PATTERNS,
     "captures": CAPTURES,
+    "recrawls": CAPTURES,
     "open_positions": OPEN_POSITIONS,
     "flag_updates": FLAG_UPDATES,
 }

@@ -16,6 +16,10 @@ Layout below ``root``::
   leaves the old one current. A Parquet table cannot be overwritten from
   itself; a new version never is.
 
+A store may start from a table that lies elsewhere (``base``). That table is read in
+place and never written: appends go to version 0, beside it, and the first
+replacement writes version 1.
+
 Readers always apply the declared schema, never inference.
 """
 
@@ -32,8 +36,10 @@ BASE_LOAD = "base"
 
 
 class PostingsStore:
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType = schemas.OPEN_POSITIONS):
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType = schemas.OPEN_POSITIONS,
+                 base: DataFrame | None = None):
         self.spark = spark
+        self.base = base
         self.root = root.rstrip("/")
         self.schema = schema
         self.columns = [f.name for f in schema.fields]
@@ -63,20 +69,26 @@ class PostingsStore:
 
     def current_path(self) -> str:
         versions = self._versions()
-        if not versions:
+        if not versions and self.base is None:
             raise FileNotFoundError(f"no committed version below {self.root}")
-        return self._version_path(versions[-1])
+        return self._version_path(versions[-1] if versions else 0)
 
     def exists(self) -> bool:
-        return bool(self._versions())
+        return self.base is not None or bool(self._versions())
 
     # -- reads -----------------------------------------------------------
     def read(self, with_load_id: bool = False) -> DataFrame:
         path = self.current_path()
-        df = (self.spark.read.schema(self._stored_schema)
-              .option("basePath", path).parquet(path))
         cols = self.columns + ([LOAD_ID] if with_load_id else [])
-        return df.select(*cols)
+        in_place = None
+        if path == self._version_path(0):
+            in_place = self.base.withColumn(LOAD_ID, F.lit(BASE_LOAD)).select(*cols)
+            fs, folder = self._fs_path(path)
+            if not fs.exists(folder):
+                return in_place
+        df = (self.spark.read.schema(self._stored_schema)
+              .option("basePath", path).parquet(path)).select(*cols)
+        return df if in_place is None else in_place.unionByName(df)
 
     def read_load(self, load_key: str) -> DataFrame:
         return self.read(with_load_id=True).where(F.col(LOAD_ID) == load_key).select(*self.columns)
@@ -116,10 +128,6 @@ class PostingsStore:
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(LOAD_ID).parquet(self.current_path()))
 
-    def has_load(self, load_key: str) -> bool:
-        fs, p = self._fs_path(f"{self.current_path()}/{LOAD_ID}={load_key}")
-        return bool(fs.exists(p))
-
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as a Parquet table at ``path`` (which must be new) and
@@ -143,4 +151,3 @@ def write_once(df: DataFrame, path: str) -> DataFrame:
     if not is_committed(spark, path):
         df.write.mode("overwrite").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
-

@@ -34,6 +34,20 @@ def test_replay_after_replace_and_dead_write(spark, tmp_path):
     assert store.read().count() == rows.count()
 
 
+def test_a_given_table_is_read_in_place(spark, tmp_path):
+    rows = read_open_positions(spark, sf_dir("odd"))
+    store = PostingsStore(spark, str(tmp_path / "table"), base=rows)
+    n = store.read().count()
+    store.append(rows, "load-1")
+    store.append(rows, "load-1")
+    assert n == rows.count() and store.read().count() == 2 * n
+    store.replace(store.read(with_load_id=True))
+    store.append(rows.limit(0), "load-2")
+    assert store.read().count() == 2 * n
+    store.clear()
+    assert store.read().count() == 0
+
+
 def test_text_and_ids_are_read_as_written(spark):
     page = html.parse("<div>Latency < 5 ms<br>next<!-- note --> line</div>")
     assert html.block_text(page) == "Latency < 5 ms\nnext\nline"
