@@ -9,6 +9,8 @@ from jobtrawl.functions import patterns as P
 from jobtrawl.operators import captures as C
 from jobtrawl.operators.dedup import dedup_keep_first
 from jobtrawl.plans.search import read_search_plan
+from jobtrawl.session import fresh_work_dir
+from jobtrawl.sources.store import write_table
 from jobtrawl.sources.tables import read_open_positions, read_stop_patterns, read_table
 
 
@@ -33,7 +35,8 @@ def choose_searches(found: DataFrame) -> list[tuple[int, int, int]]:
 def minimal_search_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The few searches of the daily crawls that still find every usable posting."""
     gate = P.gate_from_table("title", read_stop_patterns(spark, tables_dir))
-    cards = C.parse_search_captures(read_table(spark, tables_dir, "recrawls"))
+    cards = write_table(C.parse_search_captures(read_table(spark, tables_dir, "recrawls")),
+                        f"{fresh_work_dir(spark, 'minimal_search_plan')}/cards")
     usable = cards.where(F.col("search_idx").isNotNull() & F.col("id").isNotNull() & gate)
     chosen = spark.createDataFrame(choose_searches(usable.select("search_idx", "id")), "step int, search_idx int, new_ids bigint")
     so_far = F.sum("new_ids").over(Window.orderBy("step"))
