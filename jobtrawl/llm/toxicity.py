@@ -10,7 +10,8 @@ as its worst stretch of ``STRETCH`` letters, so the worst stretches stand for
 the sentences: those of toxic documents against those of clean ones. The
 machine works in the space that a few hundred landmark stretches span (Nyström).
 There its decision is one weight per subsequence, and scoring a text means adding
-up weights: one pass over its letters, without comparing it to any landmark.
+up weights: one pass over its letters, without comparing it to any landmark. A text is
+cut into parts of ``PART`` letters, and its ``WORST`` worst parts make its score.
 
 ``MOST_EXAMPLES`` bounds the documents of each label, and so the driver's work.
 
@@ -34,17 +35,21 @@ from jobtrawl.llm.quality_votes import labelled_sample
 
 MOST_EXAMPLES = 1000
 LANDMARKS = 800
-LETTERS = 4
+LETTERS = 6
 SPAN = 7
 DECAY = 0.5
-STRETCH = 8
+STRETCH = 12
+PART = 32
+WORST = 3
 CERTAIN = 4
 TELLING = 1.5
 PENALTY = 1.0
 DECISION = 0.3
 ALARM_COST = 3
 
-SUBSEQUENCES = 32 ** LETTERS
+# Subsequences are hashed to this many bits.
+HASH_BITS = 22
+SUBSEQUENCES = 2 ** HASH_BITS
 GAPS = [g for g in combinations(range(1, SPAN), LETTERS - 1)]
 SENTENCE_ENDS = [ord(c) for c in ".!?\n"]
 # Digits that stand for letters.
@@ -82,10 +87,11 @@ def read_letters(text: str | None, alphabet: np.ndarray) -> tuple[np.ndarray, np
 def _starting_at(numbers: np.ndarray) -> Iterator[tuple[float, np.ndarray]]:
     """For each pattern of gaps its factor and the subsequence at each letter."""
     size = len(numbers)
-    padded = np.concatenate([numbers, np.zeros(SPAN, dtype=np.int32)])
+    padded = np.concatenate([numbers, np.zeros(SPAN, dtype=np.int32)]).astype(np.uint32)
     pairs = {d: padded[:size + SPAN - d] << 5 | padded[d:] for d in range(1, SPAN)}
-    for a, b, c in GAPS:
-        yield DECAY ** (c - LETTERS + 1), pairs[a][:size] << 10 | pairs[c - b][b:b + size]
+    for a, b, c, d, e in GAPS:
+        letters = pairs[a][:size] << 20 | pairs[c - b][b:b + size] << 10 | pairs[e - d][d:d + size]
+        yield DECAY ** (e - LETTERS + 1), letters * np.uint32(2654435761) >> np.uint32(32 - HASH_BITS)
 
 
 def rate_letters(numbers: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -121,7 +127,10 @@ class Machine:
     middle: float = 0.0
 
     def margin(self, numbers: np.ndarray) -> float:
-        return float(stretches(rate_letters(numbers, self.weights)).max(initial=0.0))
+        """The mean over the ``WORST`` worst parts of a text, each as bad as its worst stretch."""
+        rates = np.maximum(stretches(rate_letters(numbers, self.weights)), 0)
+        parts = np.sort(np.maximum.reduceat(rates, np.arange(0, len(rates), PART)))
+        return float(parts[-WORST:].sum() / WORST)
 
     def score(self, margin: float) -> float:
         if not self.slope:
@@ -137,9 +146,12 @@ def telling(toxic: list[np.ndarray], clean: list[np.ndarray]) -> np.ndarray:
     ``exp(TELLING)`` times as frequent in toxic documents have no value.
     """
     counts = np.zeros((2, SUBSEQUENCES))
-    for count, group in zip(counts, (toxic, clean)):
-        for numbers in group:
-            count[np.unique(np.concatenate([found for _, found in _starting_at(numbers)]))] += 1
+    seen_in = np.full(SUBSEQUENCES, -1, dtype=np.int32)
+    for i, (count, numbers) in enumerate((c, x) for c, group in zip(counts, (toxic, clean)) for x in group):
+        for _, found in _starting_at(numbers):
+            new = found[seen_in[found] != i]
+            seen_in[new] = i
+            count[new] += 1  # once for each distinct subsequence
     bad, good = counts[0] / len(toxic), counts[1] / len(clean)
     score = (bad - good) / np.sqrt((good + 1 / len(clean)) / len(toxic))
     ratio = np.log((counts[0] + 0.1) / (len(toxic) + 0.2)) - np.log((counts[1] + 0.5) / (len(clean) + 1))

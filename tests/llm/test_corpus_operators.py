@@ -167,7 +167,7 @@ def test_learned_scores_tell_held_out_texts_apart(spark, docs):
     insults = ["blorfgan", "krumwitz", "zadplonk"]
     texts = [sentence(100 + i, 40) + (f" {insults[i % 3]} " if i % 4 == 0 else " ") + sentence(900 + i, 30) for i in range(400)]
     machine = toxicity.train([(t, int(i % 4 == 0)) for i, t in enumerate(texts[:320])])
-    rest = spark.createDataFrame([(i, t.replace("krumwitz", "krum-wi.tz")) for i, t in enumerate(texts) if i >= 320],
+    rest = spark.createDataFrame([(i, t.replace("krumwitz", "krum-wi.tz").replace("zadplonk", "zadplxonk")) for i, t in enumerate(texts) if i >= 320],
                                  "doc_id long, text string")
     right = [(r.score >= 0.3) == (r.doc_id % 4 == 0) for r in toxicity.score(rest, machine).collect()]
     assert np.mean(right) > 0.9
