@@ -4,7 +4,8 @@ A spaced seed is a fixed mask over ``SPAN`` consecutive words: some pairs of
 neighbours are hashed together, the words between may be anything. A passage with some words
 exchanged therefore still shares hashes with the benchmark item. A shared
 hash fixes how document and item line up; comparing them word by word along
-that line tells which words of the item the document really holds.
+that line tells which words of the item the document really holds. A document
+leaks an item when it holds most of it, or a passage long enough to be no chance.
 
 Words are runs of letters and digits, in lower case. Defined results: null
 and empty texts match nothing; benchmark items shorter than a mask
@@ -23,6 +24,11 @@ from jobtrawl.llm.text import text_key
 MASKS = ((0, 3, 8), (0, 4, 8))
 SPAN = 10
 FOUND_SHARE = 0.6
+# So many words of an item in one passage are a copy, however long the item is. Unrelated
+# texts share 5 or 6.
+FOUND_WORDS = 13
+# Words put in or left out move the rest of a copy; up to so many, it still is one passage.
+DRIFT = 5
 NEIGHBOURS = 2
 # Benchmark hashes are sent to every executor up to this number (about 50 MB); beyond, Spark
 # shuffles both sides.
@@ -49,8 +55,8 @@ def seed_hashes(texts: DataFrame) -> DataFrame:
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, found_share: float = FOUND_SHARE) -> DataFrame:
     """``(key, item_id, words_found, item_words)``: texts that hold at least
-    ``found_share`` of an item's words in place. ``key`` is the text's
-    :func:`~jobtrawl.llm.text.text_key`."""
+    ``found_share`` of an item's words in place, or ``FOUND_WORDS`` of them in one
+    passage. ``key`` is the text's :func:`~jobtrawl.llm.text.text_key`."""
     items = benchmark.select("item_id", _tokens(F.col("text")).alias("w")).where(
         F.size("w") >= SPAN).distinct().checkpoint()
     tests = seed_hashes(items.select(F.struct("item_id", F.xxhash64("w").alias("text")).alias("id"), "w")).select(
@@ -73,15 +79,21 @@ def _verify(compared: DataFrame, found_share: float) -> DataFrame:
     """Count the item's words that the document holds along any shift, leaving
     out words whose neighbours mostly differ: those agree by chance."""
     along = compared.select("key", "item", "w", "d", F.explode("shifts").alias("shift")).select(
-        "key", "item", F.size("w").alias("item_words"), F.transform("w", lambda w, i: F.when(
+        "key", "item", "shift", F.size("w").alias("item_words"), F.transform("w", lambda w, i: F.when(
             (i + F.col("shift") >= 0) & (w == F.get("d", F.greatest(i + F.col("shift"), F.lit(0)))), 1).otherwise(0)).alias("same"))
-    placed = along.select("key", "item", "item_words", F.explode(F.filter(
+    placed = along.select("key", "item", "shift", "item_words", F.explode(F.filter(
         F.sequence(F.lit(0), F.size("same") - 1),
         lambda i: (F.get("same", i) == 1) & (F.aggregate(
             F.slice("same", F.greatest(i + 1 - NEIGHBOURS, F.lit(1)), 2 * NEIGHBOURS + 1), F.lit(0),
             lambda a, b: a + b) > NEIGHBOURS))).alias("place"))
-    found = placed.groupBy("key", "item", "item_words").agg(F.countDistinct("place").alias("words_found"))
-    return found.where(F.col("words_found") >= found_share * F.col("item_words")).select(
+    # Bands of shifts overlap by half, so shifts up to DRIFT apart share one; band null holds all.
+    band = F.floor(F.col("shift") / DRIFT)
+    counted = placed.select("key", "item", "item_words", "place", F.explode(F.array(F.lit(None), band, band + 1)).alias("band")).groupBy(
+        "key", "item", "item_words", "band").agg(F.countDistinct("place").alias("n"))
+    found = counted.groupBy("key", "item", "item_words").agg(
+        F.max(F.when(F.col("band").isNull(), F.col("n"))).alias("words_found"),
+        F.max(F.when(F.col("band").isNotNull(), F.col("n"))).alias("in_passage"))
+    return found.where((F.col("words_found") >= found_share * F.col("item_words")) | (F.col("in_passage") >= FOUND_WORDS)).select(
         "key", "item.item_id", "words_found", "item_words")
 
 

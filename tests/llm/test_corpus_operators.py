@@ -139,6 +139,17 @@ def test_leaks_are_found_despite_exchanged_words(spark, docs, empty):
     assert decontamination.drop_leaks(empty, benchmark).count() == 0
 
 
+def test_long_copies_are_leaks_whatever_their_share_of_the_item(spark):
+    words = sentence(10, 200).split()
+    rows = [(1, f"{BASE} {' '.join(words[50:63])} {BASE}"), (2, f"{BASE} {' '.join(words[50:62])} {BASE}"),
+            (3, f"{' '.join(words[:10])} more {' '.join(words[10:20])}"),
+            (4, f"{' '.join(words[:10])} {BASE} {' '.join(words[100:110])}")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(7, " ".join(words))], "item_id long, text string")
+    assert {(r.doc_id, r.words_found) for r in decontamination.report_leaks(docs, benchmark).collect()} == {(1, 13), (3, 20)}
+    assert {r.doc_id for r in decontamination.drop_leaks(docs, benchmark).collect()} == {2, 4}
+
+
 def test_repeated_passages_are_deleted_from_later_documents(spark, docs, empty):
     passage = "\n".join(sentence(20 + i, 12) for i in range(5))
     rows = [(1, f"first\n{passage}\nend"), (2, f"own line\n\n{passage}\nshared"), (3, "shared"), (4, None)]
