@@ -150,6 +150,17 @@ def test_long_copies_are_leaks_whatever_their_share_of_the_item(spark):
     assert {r.doc_id for r in decontamination.drop_leaks(docs, benchmark).collect()} == {2, 4}
 
 
+def test_short_items_are_found(spark):
+    words = sentence(11, 15).split()
+    changed = " ".join("zzz" if i in (2, 5, 9, 12) else w for i, w in enumerate(words))
+    rows = [(1, f"{BASE} {changed} {BASE}"), (2, f"{BASE} Who wrote it? {BASE}"), (3, "Who wrote"), (4, f"{BASE} eureka"),
+            (5, "one two three four six"), (6, "one two three four five")]
+    benchmark = [(7, " ".join(words)), (8, "who wrote it"), (9, "Eureka!"), (10, "one two three four five"), (11, "")]
+    found = decontamination.report_leaks(spark.createDataFrame(rows, "doc_id long, text string"),
+                                         spark.createDataFrame(benchmark, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(1, 7), (2, 8), (4, 9), (6, 10)}
+
+
 def test_repeated_passages_are_deleted_from_later_documents(spark, docs, empty):
     passage = "\n".join(sentence(20 + i, 12) for i in range(5))
     rows = [(1, f"first\n{passage}\nend"), (2, f"own line\n\n{passage}\nshared"), (3, "shared"), (4, None)]
