@@ -8,7 +8,8 @@ stay digits where they stood, a name keeps its title, gender and script.
 
 Draws are checked: when two identities draw the same surrogate, or a draw equals an
 identity found in the table, all but the first draw again. So distinct
-entities stay distinct, and no surrogate is somebody's real value.
+entities stay distinct, and no surrogate is somebody's real value. Names get longer with
+each draw, so they never run out.
 
 Defined results: null texts stay null; texts without personal data are
 returned unchanged; repeated rows get equal surrogates. Extra columns are
@@ -76,7 +77,13 @@ def _pick(values: tuple[str, ...], number: Column) -> Column:
     return F.get(F.array(*[F.lit(v) for v in values]), F.pmod(number, F.lit(len(values))).cast("int"))
 
 
-def _person(name: Column, part) -> Column:
+def _syllables(letters: Column, script: str) -> Column:
+    """One syllable for each hexadecimal digit."""
+    return F.array_join(F.transform(F.split(letters, ""), lambda c: _pick(
+        FAMILY_MIDDLES[script], F.conv(c, 16, 10).cast("long"))), "")
+
+
+def _person(name: Column, part, more: Column) -> Column:
     title = F.substring_index(name, " ", 1)
     female = F.regexp_replace(title, "\\.$", "").isin(*[t.lower() for t in FEMALE_TITLES])
     parts = F.size(F.split(name, " "))
@@ -84,7 +91,7 @@ def _person(name: Column, part) -> Column:
     def named(script: str) -> Column:
         given = F.when(female, _pick(FEMALE_NAMES[script], part(0))).otherwise(_pick(MALE_NAMES[script], part(0)))
         family = F.concat(_pick(FAMILY_STARTS[script], part(1)), _pick(FAMILY_MIDDLES[script], part(2)),
-                          _pick(FAMILY_MIDDLES[script], part(3)), _pick(FAMILY_ENDS[script], part(4)))
+                          _pick(FAMILY_MIDDLES[script], part(3)), _syllables(more, script), _pick(FAMILY_ENDS[script], part(4)))
         return F.when(parts > 2, F.concat_ws(" ", given, family)).otherwise(family)
 
     return F.when(name.rlike("\\p{IsCyrillic}"), named("cyrillic")).otherwise(named("latin"))
@@ -104,7 +111,7 @@ def draw(who: Column, key: str, attempt: Column) -> Column:
     address = F.concat_ws(".", *[(F.pmod(part(i), F.lit(223)) + 1).cast("string") for i in range(4)])
     mail = F.concat(F.translate(F.substring(seed, 1, 12), "0123456789", "ghijklmnop"), F.lit("@example.org"))
     return (F.when(who["kind"] == "email", mail).when(who["kind"] == "ip", address)
-            .when(who["kind"] == "name", _person(who["name"], part)).otherwise(digits))
+            .when(who["kind"] == "name", _person(who["name"], part, F.substring(seed, F.lit(31), attempt))).otherwise(digits))
 
 
 def draw_surrogates(entities: DataFrame, key: str) -> DataFrame:

@@ -185,6 +185,14 @@ def test_surrogates_keep_format_and_identity(spark, docs):
     assert surrogates.replace_entities(docs, "k").count() == docs.count()
 
 
+def test_surrogate_names_do_not_run_out(spark):
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    names = ["Q" + "".join(letters[i // 26 ** k % 26] for k in range(4)) for i in range(20_000)]
+    docs = spark.createDataFrame([(1, ", ".join(f"Mr {name}" for name in names))], "doc_id long, text string")
+    got = surrogates.replace_entities(docs, "test key").first().text.split(", ")
+    assert len(set(got)) == len(names) and not set(got) & {f"Mr {name}" for name in names}
+
+
 def test_learned_scores_tell_held_out_texts_apart(spark, docs):
     insults = ["blorfgan", "krumwitz", "zadplonk"]
     texts = [sentence(100 + i, 40) + (f" {insults[i % 3]} " if i % 4 == 0 else " ") + sentence(900 + i, 30) for i in range(400)]
