@@ -4,7 +4,8 @@ One regular expression per kind finds e-mail addresses, IPv4 addresses, phone nu
 numbers and titled names. Mentions of one entity (spelled in another case, or
 with other separators) share an identity, and each identity gets one
 surrogate for the whole table, drawn from a hash under a secret key. Digits
-stay digits where they stood, a name keeps its title, gender and script.
+stay digits where they stood, a name keeps its title, gender and script. Given and family
+names are replaced apart, so a person keeps one surname with and without title dot or given name.
 
 Draws are checked: when two identities draw the same surrogate, or a draw equals an
 identity found in the table, all but the first draw again. So distinct
@@ -83,18 +84,34 @@ def _syllables(letters: Column, script: str) -> Column:
         FAMILY_MIDDLES[script], F.conv(c, 16, 10).cast("long"))), "")
 
 
-def _person(name: Column, part, more: Column) -> Column:
-    title = F.substring_index(name, " ", 1)
-    female = F.regexp_replace(title, "\\.$", "").isin(*[t.lower() for t in FEMALE_TITLES])
-    parts = F.size(F.split(name, " "))
+def _pieces(gap: Column, mention: Column) -> Column:
+    """``(gap, mention, who)``: what to replace and the text before it; a titled name
+    gives its title to the gap and its given and family name apart."""
+    words = F.split(mention, " ")
+    title = F.get(words, 0)
+    gender = F.when(F.regexp_replace(title, "\\.$", "").isin(*FEMALE_TITLES), "female").otherwise("male")
 
+    def piece(before: Column, value: Column, who: Column) -> Column:
+        return F.struct(before.alias("gap"), value.alias("mention"), who.alias("who"))
+
+    def named(before: Column, kind: Column, value: Column) -> Column:
+        return piece(before, value, F.struct(kind.alias("kind"), F.lower(value).alias("name")))
+
+    titled = F.concat(gap, title, F.lit(" "))
+    return (F.when(mention.isNull() | (_kind(mention) != "name"), F.array(
+        piece(gap, mention, F.when(mention.isNotNull(), identity(mention)))))
+        .when(F.size(words) > 2, F.array(named(titled, gender, F.get(words, 1)), named(F.lit(" "), F.lit("family"), F.get(words, 2))))
+        .otherwise(F.array(named(titled, F.lit("family"), F.get(words, 1)))))
+
+
+def _name(who: Column, part, more: Column) -> Column:
     def named(script: str) -> Column:
-        given = F.when(female, _pick(FEMALE_NAMES[script], part(0))).otherwise(_pick(MALE_NAMES[script], part(0)))
+        given = F.when(who["kind"] == "female", _pick(FEMALE_NAMES[script], part(0))).otherwise(_pick(MALE_NAMES[script], part(0)))
         family = F.concat(_pick(FAMILY_STARTS[script], part(1)), _pick(FAMILY_MIDDLES[script], part(2)),
                           _pick(FAMILY_MIDDLES[script], part(3)), _syllables(more, script), _pick(FAMILY_ENDS[script], part(4)))
-        return F.when(parts > 2, F.concat_ws(" ", given, family)).otherwise(family)
+        return F.when(who["kind"] == "family", family).otherwise(F.concat(given, _syllables(more, script)))
 
-    return F.when(name.rlike("\\p{IsCyrillic}"), named("cyrillic")).otherwise(named("latin"))
+    return F.when(who["name"].rlike("\\p{IsCyrillic}"), named("cyrillic")).otherwise(named("latin"))
 
 
 def draw(who: Column, key: str, attempt: Column) -> Column:
@@ -111,7 +128,7 @@ def draw(who: Column, key: str, attempt: Column) -> Column:
     address = F.concat_ws(".", *[(F.pmod(part(i), F.lit(223)) + 1).cast("string") for i in range(4)])
     mail = F.concat(F.translate(F.substring(seed, 1, 12), "0123456789", "ghijklmnop"), F.lit("@example.org"))
     return (F.when(who["kind"] == "email", mail).when(who["kind"] == "ip", address)
-            .when(who["kind"] == "name", _person(who["name"], part, F.substring(seed, F.lit(31), attempt))).otherwise(digits))
+            .when(who["kind"].isin("family", "male", "female"), _name(who, part, F.substring(seed, F.lit(31), attempt))).otherwise(digits))
 
 
 def draw_surrogates(entities: DataFrame, key: str) -> DataFrame:
@@ -144,8 +161,7 @@ def _render(mention: Column, kind: Column, surrogate: Column) -> Column:
             F.concat(done["text"], F.substring(surrogate, done["used"] + 1, F.lit(1))).alias("text"),
             (done["used"] + 1).alias("used"))).otherwise(F.struct(
                 F.concat(done["text"], c).alias("text"), done["used"].alias("used"))))["text"]
-    return F.when(kind.isin("phone", "card"), filled).when(
-        kind == "name", F.concat_ws(" ", F.substring_index(mention, " ", 1), surrogate)).otherwise(surrogate)
+    return F.when(kind.isin("phone", "card"), filled).otherwise(surrogate)
 
 
 def replace_entities(docs: DataFrame, key: str) -> DataFrame:
@@ -160,11 +176,11 @@ def replace_entities(docs: DataFrame, key: str) -> DataFrame:
     private = keyed.where("n_replaced > 0").withColumn("key", text_key(F.col("text")))
     mentions = private.dropDuplicates(["key"]).select("key", F.posexplode(F.arrays_zip(
         F.split("text", ANY, -1).alias("gap"), found.alias("mention"))).alias("at", "part")).select(
-        "key", "at", "part.gap", "part.mention", F.when(
-            F.col("part.mention").isNotNull(), identity(F.col("part.mention"))).alias("who")).checkpoint()
+        "key", "at", F.posexplode(_pieces(F.col("part.gap"), F.col("part.mention"))).alias("nth", "piece")).select(
+        "key", "at", "nth", "piece.*").checkpoint()
     surrogates = draw_surrogates(mentions.where("who is not null").select("who").distinct(), key).select(
         F.col("who").alias("_who"), "surrogate")
-    written = mentions.join(surrogates, F.col("who") == F.col("_who"), "left").select("key", F.struct("at", F.concat(
+    written = mentions.join(surrogates, F.col("who") == F.col("_who"), "left").select("key", F.struct("at", "nth", F.concat(
         "gap", F.coalesce(_render(F.col("mention"), F.col("who.kind"), F.col("surrogate")), F.lit(""))).alias("text")).alias("part"))
     texts = written.groupBy(F.col("key").alias("_key")).agg(F.array_join(F.transform(
         F.array_sort(F.collect_list("part")), lambda p: p.text), "").alias("new_text"))

@@ -185,6 +185,17 @@ def test_surrogates_keep_format_and_identity(spark, docs):
     assert surrogates.replace_entities(docs, "k").count() == docs.count()
 
 
+def test_surrogate_names_follow_a_person_and_are_nobody_elses(spark):
+    def replaced(text):
+        return surrogates.replace_entities(spark.createDataFrame([(1, text)], "doc_id long, text string"), "test key").first().text
+
+    one, dotted, full, other = replaced("Mr Smith, Mr. Smith, Mr John Smith, Mr John Miller").split(", ")
+    surname = one.removeprefix("Mr ")
+    assert surname != "Smith" and dotted == f"Mr. {surname}" and re.fullmatch(rf"Mr \w+ {surname}", full)
+    assert other.split()[1] == full.split()[1] != "John" and other.split()[2] not in (surname, "Miller")
+    assert surname not in replaced(f"Mr Smith, Mrs {surname}")
+
+
 def test_surrogate_names_do_not_run_out(spark):
     letters = "abcdefghijklmnopqrstuvwxyz"
     names = ["Q" + "".join(letters[i // 26 ** k % 26] for k in range(4)) for i in range(20_000)]
