@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobtrawl.llm import (decontamination, line_dedup, mixing, quality_rules, quality_votes, secret_scan, sharding,
-                          signature_trees, surrogates, toxicity)
+from jobtrawl.llm import (decontamination, lexical_search, line_dedup, mixing, quality_rules, quality_votes, secret_scan,
+                          sharding, signature_trees, simhash, surrogates, toxicity, whitening)
 from jobtrawl.llm.text import words
 
 
@@ -95,3 +95,35 @@ def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def group_similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents with the group of near copies that each belongs to."""
     return signature_trees.label_components(_read(spark, tables_dir, "documents").select("doc_id", "text"))
+
+
+def group_by_fingerprint(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents with their SimHash fingerprint and the group that fingerprints within 4 bits make."""
+    found = simhash.label_components(_read(spark, tables_dir, "documents").select("doc_id", "text"), length=4, most=4)
+    return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def whiten_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding along its first 32 principal components, scaled to unit variance.
+
+    Entries are rounded down to 64ths, so that sums over them are exact. ``deviation`` is the squared distance
+    from the mean times the squared number of vectors; null if it exceeds a long.
+    """
+    table = _read(spark, tables_dir, "embeddings").select("vec_id", "embedding").where(whitening.usable(F.col("embedding")))
+    vectors = table.select("vec_id", F.transform("embedding", lambda c: F.floor(c.cast("double") * 64)).alias("steps"))
+    vectors = vectors.withColumn("vector", F.col("steps").cast("array<double>"))
+    fitted = whitening.fit(vectors.select("vector"))
+    # Sums of whole numbers are exact in doubles, too.
+    totals = F.array(*[F.lit(int(s)).cast("long") for s in fitted.total])
+    apart = F.zip_with("steps", totals, lambda x, s: F.try_subtract(F.try_multiply(F.coalesce(x, F.lit(0)), F.lit(fitted.count).cast("long")), s))
+    deviation = F.aggregate(apart, F.lit(0).cast("long"), lambda done, x: F.try_add(done, F.try_multiply(x, x)))
+    parts = whitening.whiten(vectors, fitted).select("vec_id", deviation.alias("deviation"), F.posexplode("whitened").alias("at", "whitened"))
+    explained = F.array(*[F.lit(float(s / fitted.trace)) for s in fitted.spread]).cast("array<double>")
+    return parts.select("vec_id", (F.col("at") + 1).alias("component"), F.lit(fitted.count).cast("long").alias("n"), "deviation",
+                        "whitened", F.get(explained, F.col("at")).alias("explained"),
+                        F.lit(fitted.identity_error).alias("identity_error"))
+
+
+def search_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that fit each benchmark item best."""
+    return lexical_search.search(_read(spark, tables_dir, "documents"), _read(spark, tables_dir, "benchmark"))
