@@ -16,7 +16,6 @@ without any labels every score is 0.5. Extra columns are ignored.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from operator import eq
 
@@ -86,23 +85,23 @@ class Votes:
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
-    """``(text, label)`` of at most ``most`` labelled documents, picked by a hash of the id."""
+    """``(doc_id, text, label)`` of at most ``most`` labelled documents, picked by a hash of the id; of
+    several texts under one id, the first in order."""
     known = labels.where(F.col("label").isNotNull()).groupBy("doc_id").agg(F.max("label").alias("label"))
     picked = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
-    texts = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").dropDuplicates(["doc_id"])
-    return texts.select("doc_id", "text", "label")
+    texts = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
+    return texts.groupBy("doc_id", "label").agg(F.min("text").alias("text")).select("doc_id", "text", "label")
 
 
 def fit(docs: DataFrame, labels: DataFrame, most: int = MOST_EXAMPLES) -> Votes:
     """Fit on ``docs`` with ``(doc_id, text)`` and ``labels`` with ``(doc_id, label)``."""
     classes = _character_classes()
 
-    def weigh(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "label": batch["label"], "weights": [
-                term_weights(t, classes).tobytes() for t in batch["text"]]})
+    @F.pandas_udf("binary")
+    def weigh(texts: pd.Series) -> pd.Series:
+        return pd.Series([term_weights(t, classes).tobytes() for t in texts], dtype=object)
 
-    rows = labelled_sample(docs, labels, most).mapInPandas(weigh, "doc_id long, label int, weights binary").collect()
+    rows = labelled_sample(docs, labels, most).select("doc_id", "label", weigh("text").alias("weights")).collect()
     if not rows:
         return Votes(np.zeros((TERMS, TOPICS), np.float32), np.zeros((0, TOPICS), np.float32), np.zeros(0))
     rows.sort(key=lambda r: r.doc_id)
@@ -123,12 +122,11 @@ def score(docs: DataFrame, votes: Votes) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast((votes.topics, votes.vectors, votes.labels))
     classes = _character_classes()
 
-    def vote(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        votes = Votes(*shared.value)
-        for batch in batches:
-            for at in range(0, len(batch), BLOCK):
-                part = batch.iloc[at:at + BLOCK]
-                weights = np.stack([term_weights(t, classes) for t in part["text"]])
-                yield pd.DataFrame({"doc_id": part["doc_id"], "score": votes.score(weights)})
+    @F.pandas_udf("double")
+    def vote(texts: pd.Series) -> pd.Series:
+        votes, scores = Votes(*shared.value), [np.zeros(0)]
+        for at in range(0, len(texts), BLOCK):
+            scores.append(votes.score(np.stack([term_weights(t, classes) for t in texts.iloc[at:at + BLOCK]])))
+        return pd.Series(np.concatenate(scores))
 
-    return docs.select("doc_id", "text").mapInPandas(vote, "doc_id long, score double")
+    return docs.select("doc_id", vote("text").alias("score"))

@@ -26,7 +26,6 @@ told apart by their texts. Extra columns are carried along by :func:`keep_first`
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -70,13 +69,12 @@ def sign(sets: DataFrame, percent: int) -> DataFrame:
             mixed ^= mixed >> np.uint64(29)
         return mixed.view(np.int64)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield batch.drop(columns="shingles").assign(bands=[hashed(s) if len(s) else [] for s in batch["shingles"]])
+    @F.pandas_udf("array<long>")
+    def run(sets: pd.Series) -> pd.Series:
+        return pd.Series([hashed(s) if len(s) else np.zeros(0, dtype=np.int64) for s in sets], dtype=object)
 
-    narrow = sets.select("doc_id", "key.hash", "key.crc", F.size("shingles").cast("long").alias("n"),
-                         F.xxhash64("shingles").alias("same"), "shingles")
-    return narrow.mapInPandas(run, "doc_id long, hash long, crc long, n long, same long, bands array<long>")
+    return sets.select("doc_id", "key.hash", "key.crc", F.size("shingles").cast("long").alias("n"),
+                       F.xxhash64("shingles").alias("same"), run("shingles").alias("bands"))
 
 
 class Tree:

@@ -254,10 +254,9 @@ def score(docs: DataFrame, machine: Machine) -> DataFrame:
     """``(doc_id, score)`` per document, over its whole text."""
     shared = docs.sparkSession.sparkContext.broadcast((machine.weights, machine.slope, machine.middle))
 
-    def rate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    @F.pandas_udf("double")
+    def rate(texts: pd.Series) -> pd.Series:
         alphabet, machine = _alphabet(), Machine(*shared.value)
-        for batch in batches:
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "score": [
-                machine.score(machine.margin(read_letters(t, alphabet)[0])) for t in batch["text"]]})
+        return pd.Series([machine.score(machine.margin(read_letters(t, alphabet)[0])) for t in texts], dtype="float64")
 
-    return docs.select("doc_id", "text").mapInPandas(rate, "doc_id long, score double")
+    return docs.select("doc_id", rate("text").alias("score"))

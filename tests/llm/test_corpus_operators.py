@@ -218,3 +218,14 @@ def test_learned_scores_tell_held_out_texts_apart(spark, docs):
     assert all((r.score >= 0.3) == (r.doc_id % 2 == 1) for r in quality_votes.score(table, votes).collect())
     assert quality_votes.score(docs, votes).where("score between 0 and 1").count() == docs.count()
     assert toxicity.score(docs, machine).where("score between 0 and 1").count() == docs.count()
+
+
+def test_large_ids_stay_exact_beside_null_ones(spark):
+    """Integers beyond 2^53 have no exact floating-point form."""
+    ids = [2 ** 60 + 1, 2 ** 60 + 3, None, 2 ** 60 + 5]
+    docs = spark.createDataFrame([(i, sentence(50 + n, 60)) for n, i in enumerate(ids)], "doc_id long, text string").coalesce(1)
+    labels = spark.createDataFrame([(i, n % 2) for n, i in enumerate(ids)], "doc_id long, label int")
+    tables = [signature_trees.label_components(docs), toxicity.score(docs, toxicity.fit(docs, labels)),
+              quality_votes.score(docs, quality_votes.fit(docs, labels)), signature_trees.keep_first(docs)]
+    for table in tables:
+        assert Counter(r.doc_id for r in table.collect()) == Counter(ids)
