@@ -57,13 +57,14 @@ class IngestResult:
 
 
 def audit(spark: SparkSession, captures: DataFrame, postings: DataFrame, stop_patterns: DataFrame,
-          state_dir: str, search_filter: Column | None = None) -> IngestResult:
+          state_dir: str, search_filter: Column | None = None, archive: DataFrame | None = None) -> IngestResult:
     """Parse and decide every card without appending anything (the first half
-    of ``ingest``; reports that need only the decisions stop here)."""
+    of ``ingest``; reports that need only the decisions stop here). Ids in ``archive`` count as stored."""
     cards = write_once(C.parse_search_captures(captures, search_filter), f"{state_dir}/cards")
     details = write_once(C.parse_detail_captures(captures), f"{state_dir}/details")
     gate = P.gate_from_table("title", stop_patterns)
-    decided = write_once(I.audit_cards(cards, details, postings.select("id"), gate), f"{state_dir}/audit")
+    stored = postings.select("id") if archive is None else postings.select("id").union(archive.select("id"))
+    decided = write_once(I.audit_cards(cards, details, stored, gate), f"{state_dir}/audit")
     return IngestResult(cards, details, decided, None)
 
 
@@ -75,9 +76,10 @@ def accepted_postings(decided: IngestResult, table: DataFrame) -> DataFrame:
 
 
 def ingest(spark: SparkSession, captures: DataFrame, store: PostingsStore, stop_patterns: DataFrame,
-           state_dir: str, load_key: str, search_filter: Column | None = None) -> IngestResult:
-    """Decide every card of ``captures`` against ``store`` and append the
-    accepted ones under ``load_key``.
+           state_dir: str, load_key: str, search_filter: Column | None = None,
+           archive: DataFrame | None = None) -> IngestResult:
+    """Decide every card of ``captures`` against ``store``, and the ``archive`` of
+    postings taken down if there is one, and append the accepted ones under ``load_key``.
 
     Steps are written below ``state_dir`` once: cards, details, then the audit,
     all before the append. Re-running with the same ``state_dir`` and
@@ -86,7 +88,7 @@ def ingest(spark: SparkSession, captures: DataFrame, store: PostingsStore, stop_
     the same rows into the same load partition, so nothing is added twice and
     nothing is lost."""
     table = store.read(with_load_id=True).where(F.col(LOAD_ID) != load_key)
-    decided = audit(spark, captures, table, stop_patterns, state_dir, search_filter)
+    decided = audit(spark, captures, table, stop_patterns, state_dir, search_filter, archive)
     store.append(accepted_postings(decided, table), load_key)
     return IngestResult(decided.cards, decided.details, decided.audit, store.read_load(load_key))
 
@@ -202,11 +204,7 @@ STALE_AFTER_DAYS = 30
 def stale_listings(spark: SparkSession, tables_dir: str, days: int = STALE_AFTER_DAYS) -> DataFrame:
     """Cards whose posting date lies more than ``days`` before their run's day
     (the UTC date of the run's earliest capture)."""
-    caps = read_captures(spark, tables_dir)
-    run_day = caps.groupBy("run_id").agg(
-        F.date_from_unix_date(F.floor(F.unix_seconds(F.min("fetched_at")) / 86400).cast("int"))
-        .alias("run_day"))
     cards = parse_search_captures(spark, tables_dir).where(F.col("id").isNotNull() & F.col("date").isNotNull())
     first = cards.groupBy("run_id", "id").agg(F.min("date").alias("date"))
-    aged = first.join(run_day, "run_id").withColumn("age_days", F.datediff("run_day", "date"))
+    aged = first.join(C.run_days(read_captures(spark, tables_dir)), "run_id").withColumn("age_days", F.datediff("run_day", "date"))
     return aged.where(F.col("age_days") > days).select("run_id", "id", "date", "age_days")

@@ -220,6 +220,12 @@ def retry_stats(validity: DataFrame) -> DataFrame:
         F.max("max_attempt").cast("int").alias("max_attempt"))
 
 
+def run_days(captures: DataFrame) -> DataFrame:
+    """``(run_id, run_day)``: the UTC date of each run's earliest capture."""
+    return captures.groupBy("run_id").agg(F.date_from_unix_date(
+        F.floor(F.unix_seconds(F.min("fetched_at")) / 86400).cast("int")).alias("run_day"))
+
+
 def search_depth(captures: DataFrame) -> DataFrame:
     """Per ``(run_id, search_idx)`` with any search capture: valid pages, the
     first empty offset, kept and ignored pages, and cards on kept pages."""
