@@ -19,7 +19,7 @@ from __future__ import annotations
 import re
 from urllib.parse import unquote
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.feature import HashingTF, RegexTokenizer, StringIndexer
 from pyspark.sql import DataFrame, SparkSession
@@ -101,7 +101,7 @@ LANGUAGE_MARKERS = {
     "zh": ["的", "我们", "和", "工作", "您"],
 }
 MARKER_MARGIN = 3
-# The model learns from at most this many postings, spread evenly over the table.
+# The model learns from about this many postings, spread evenly over the table.
 LANGUAGE_TRAINING_ROWS = 20_000
 
 
@@ -133,23 +133,31 @@ def language_pipeline() -> Pipeline:
     return Pipeline(stages=[label, words, tf, nb])
 
 
-def posting_language_identification(spark: SparkSession, tables_dir: str,
-                                    training_rows: int = LANGUAGE_TRAINING_ROWS) -> DataFrame:
-    """``(ingest_seq, id, language, confidence)`` for every posting with a
-    description. The model is fitted on ``training_rows`` of them."""
-    postings = read_open_positions(spark, tables_dir)
-    sample = postings.where(F.col("description").isNotNull()).orderBy(F.xxhash64("ingest_seq")).limit(training_rows)
-    labelled = language_training_labels(sample).checkpoint()
-    model = language_pipeline().fit(labelled)
-    model.write().save(f"{fresh_work_dir(spark, 'posting_language_identification')}/model")
+def fit_languages(postings: DataFrame, training_rows: int = LANGUAGE_TRAINING_ROWS) -> PipelineModel:
+    """A language model of descriptions, fitted on about ``training_rows`` of them."""
+    described = postings.where(F.col("description").isNotNull())
+    # A share picked by hash leaves the rows spread over the tasks, which sorting for a limit would not.
+    share = min(1.0, training_rows / max(1, described.count()))
+    sample = described.where(F.pmod(F.xxhash64("ingest_seq"), F.lit(1_000_000)) < share * 1_000_000)
+    return language_pipeline().fit(language_training_labels(sample).checkpoint())
+
+
+def identify_languages(postings: DataFrame, model: PipelineModel) -> DataFrame:
+    """``(ingest_seq, id, language, confidence)`` for every posting with a description."""
     names = model.stages[0].labels
     rows = postings.where(F.col("description").isNotNull()).select(
         "ingest_seq", "id", "description", F.lit(names[0]).alias("lang"))
-    scored = model.transform(rows)
-    probs = _to_array("probability")
     lang = F.element_at(F.array(*[F.lit(n) for n in names]), F.col("prediction").cast("int") + 1)
-    return scored.select("ingest_seq", "id", lang.alias("language"),
-                         F.array_max(probs).alias("confidence"))
+    return model.transform(rows).select("ingest_seq", "id", lang.alias("language"),
+                                        F.array_max(_to_array("probability")).alias("confidence"))
+
+
+def posting_language_identification(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every stored description. The model is saved."""
+    postings = read_open_positions(spark, tables_dir)
+    model = fit_languages(postings)
+    model.write().save(f"{fresh_work_dir(spark, 'posting_language_identification')}/model")
+    return identify_languages(postings, model)
 
 
 # --------------------------------------------------------------------------
@@ -163,6 +171,17 @@ def posting_language_identification(spark: SparkSession, tables_dir: str,
 GROWTH_MIN_SHARE = 0.001
 GROWTH_MIN_COUNT = 5
 GROWTH_MAX_ENGLISH_SHARE = 0.2
+# Words of titles in any language: gender notes and technical prefixes.
+INTERNATIONAL_WORDS = ("all", "gender", "genders", "geo")
+# A word that at least this share of English descriptions use is an English one, however rare in English titles.
+ENGLISH_WORD_SHARE = 0.002
+
+
+def english_words(postings: DataFrame, share: float = ENGLISH_WORD_SHARE) -> DataFrame:
+    """``word``: the words, in lower case, that are common in English descriptions."""
+    texts = postings.where(X.is_english("description"))
+    words = F.explode(F.array_distinct(F.split(F.lower("description"), "[^\\p{L}]+", -1))).alias("word")
+    return texts.select(words).groupBy("word").count().where(F.col("count") >= share * texts.count()).select("word")
 
 
 def stop_list_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -170,11 +189,13 @@ def stop_list_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
     english)`` for each word added. Each round recounts title words over the
     postings the grown gate still passes, so one round's additions change the
     next round's counts; growth stops when a round adds nothing. Words that
-    the crawl searches for are never added."""
-    postings = read_open_positions(spark, tables_dir).where(
+    the crawl searches for, common English ones and ``INTERNATIONAL_WORDS`` are never added."""
+    stored = read_open_positions(spark, tables_dir)
+    english = english_words(stored).checkpoint()
+    postings = stored.where(
         F.col("title").isNotNull() & F.col("description").isNotNull()).select(
         "title", X.is_english("description").alias("en")).checkpoint()
-    searched = {word for r in read_table(spark, tables_dir, "search_keywords").collect()
+    kept = set(INTERNATIONAL_WORDS) | {word for r in read_table(spark, tables_dir, "search_keywords").collect()
                 for word in unquote(r["keyword"]).lower().split()}
     loaded = P.load_stop_lists(read_stop_patterns(spark, tables_dir))
     lists = [[p for _, p in loaded[name]] for name in P.GATE_LISTS]
@@ -187,10 +208,10 @@ def stop_list_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
         n_rows = passing.where(~F.col("en")).count()
         need = max(GROWTH_MIN_COUNT, int(GROWTH_MIN_SHARE * n_rows + 0.999999))
         words = passing.select("en", F.explode(X.title_words("title")).alias("word"))
-        counts = (words.where(F.col("word").rlike("^\\p{L}+$") & ~F.lower("word").isin(*searched))
+        counts = (words.where(F.col("word").rlike("^\\p{L}+$") & ~F.lower("word").isin(*kept))
                   .groupBy("word").agg(F.count(F.when(~F.col("en"), True)).alias("non_english"),
                                        F.count(F.when(F.col("en"), True)).alias("english")))
-        new = (counts.where((F.col("non_english") >= need)
+        new = (counts.join(english, F.lower(counts["word"]) == english["word"], "left_anti").where((F.col("non_english") >= need)
                             & (F.col("english") <= GROWTH_MAX_ENGLISH_SHARE * (F.col("english") + F.col("non_english"))))
                .orderBy(F.desc("non_english"), "word").collect())
         if not new:

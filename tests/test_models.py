@@ -35,12 +35,18 @@ def test_language_identification_covers_every_posting(spark):
     assert out.count() == op.description.notna().sum()
     langs = dict(out.groupBy("language").count().collect())
     assert len(langs) >= 3
-    # Texts whose function words plainly mark a language get that language.
-    labelled = models.language_training_labels(read_open_positions(spark, base))
-    agree = (labelled.join(out.join(read_open_positions(spark, base).select("ingest_seq", "description"),
-                                    "ingest_seq"), "description")
-             .select((F.col("lang") == F.col("language")).cast("int").alias("ok")).agg(F.avg("ok")).first()[0])
-    assert agree >= 0.95
+
+
+def test_languages_of_hand_written_texts(spark):
+    # Written for this test, with few of the words that pick the training texts.
+    texts = {"en": "You report to the head of our team. A degree in geography or similar experience is welcome.",
+             "nl": "Je werkt samen met collega's in een klein team. Ervaring met kaarten is een pluspunt.",
+             "de": "Du arbeitest in einem kleinen Team. Erfahrung mit Karten und Daten ist von Vorteil.",
+             "sv": "Du arbetar i ett litet team. Erfarenhet av kartor och data är ett plus."}
+    model = models.fit_languages(read_open_positions(spark, sf_dir("sf0.1")))
+    rows = spark.createDataFrame([(i, i, t) for i, t in enumerate(texts.values())], "ingest_seq long, id long, description string")
+    got = models.identify_languages(rows, model).orderBy("id").collect()
+    assert [r.language for r in got] == list(texts)
 
 
 def test_stop_list_growth_rounds(spark):
@@ -48,3 +54,10 @@ def test_stop_list_growth_rounds(spark):
     assert out and all(re.fullmatch(r"\\b.+\\b", r["pattern"]) for r in out)
     assert [r["round"] for r in out] == sorted(r["round"] for r in out)
     assert all(r["non_english"] >= models.GROWTH_MIN_COUNT for r in out)
+    assert not {r["word"] for r in out} & {"all", "genders", "geo", "the", "and"} and "informatie" in {r["word"] for r in out}
+
+
+def test_common_words_of_english_descriptions(spark):
+    texts = ["We have a job for you . Teams work", "You have what you need, Teams", "Wij zoeken jou", None]
+    words = models.english_words(spark.createDataFrame([(t,) for t in texts], "description string"), 0.9)
+    assert {r.word for r in words.collect()} - {""} == {"have", "you", "teams"}
