@@ -13,7 +13,8 @@ There its decision is one weight per subsequence, and scoring a text means addin
 up weights: one pass over its letters, without comparing it to any landmark. A text is
 cut into parts of ``PART`` letters, and its ``WORST`` worst parts make its score.
 
-``MOST_EXAMPLES`` bounds the documents of each label, and so the driver's work.
+``MOST_EXAMPLES`` bounds the documents of each label to learn from, and ``LONGEST_EXAMPLE`` their characters, and so what
+the driver gets. Scores always cover whole texts.
 
 Defined results: null and empty texts score like a text without any
 suspicious letters; null labels are ignored; with fewer than five documents of either label every score is 0.
@@ -25,6 +26,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import combinations
+from unicodedata import normalize
 
 import numpy as np
 import pandas as pd
@@ -34,36 +36,37 @@ from pyspark.sql import functions as F
 from jobtrawl.llm.quality_votes import labelled_sample
 
 MOST_EXAMPLES = 1000
+LONGEST_EXAMPLE = 50_000
 LANDMARKS = 800
-LETTERS = 6
+LETTERS = 5
 SPAN = 7
-DECAY = 0.5
-STRETCH = 12
+DECAY = 0.7
+STRETCH = 14
 PART = 32
 WORST = 3
-CERTAIN = 4
-TELLING = 1.5
+CERTAIN = 2
+TELLING = 1.0
 PENALTY = 1.0
 DECISION = 0.3
-ALARM_COST = 3
+ALARM_COST = 2
+CAUTION = 0.1
 
 # Subsequences are hashed to this many bits.
 HASH_BITS = 22
 SUBSEQUENCES = 2 ** HASH_BITS
-GAPS = [g for g in combinations(range(1, SPAN), LETTERS - 1)]
+GAPS = list(combinations(range(1, SPAN), LETTERS - 1))
 SENTENCE_ENDS = [ord(c) for c in ".!?\n"]
 # Digits that stand for letters.
 LOOKALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t"}
 
 
 def _alphabet() -> np.ndarray:
-    """The number of each character: 0 for blanks, 1-26 for a-z, 27-31 for other letters, -1 for the rest."""
+    """The number of each character: 0 for blanks, 1-26 for a-z with or without accents, 27-63 for other letters, -1 for the rest."""
     numbers = np.full(65536, -1, dtype=np.int8)
-    for code in range(128, 65536):
+    for code in range(65, 65536):
         if not 0xD800 <= code < 0xE000 and chr(code).isalpha():
-            numbers[code] = 27 + code % 5
-    for i in range(26):
-        numbers[ord("a") + i] = numbers[ord("A") + i] = 1 + i
+            plain = ord(normalize("NFD", chr(code))[0].lower()[0])
+            numbers[code] = plain - 96 if 97 <= plain <= 122 else 27 + plain % 37
     for digit, letter in LOOKALIKES.items():
         numbers[ord(digit)] = numbers[ord(letter)]
     numbers[[9, 10, 11, 12, 13, 32]] = 0
@@ -72,7 +75,7 @@ def _alphabet() -> np.ndarray:
 
 def read_letters(text: str | None, alphabet: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The text as letter numbers, with single blanks around words and no other
-    signs, and where its sentences start."""
+    signs, and where its sentences start. Letters that stand alone in a row make one word."""
     codes = np.frombuffer(f" {(text or '').lower()} ".encode("utf-32-le", "replace"), dtype=np.uint32)
     sentence = np.cumsum(np.isin(codes, SENTENCE_ENDS), dtype=np.int32)
     numbers = alphabet[np.minimum(codes, 65535)]
@@ -80,18 +83,24 @@ def read_letters(text: str | None, alphabet: np.ndarray) -> tuple[np.ndarray, np
     numbers, sentence = numbers[known], sentence[known]
     keep = np.ones(len(numbers), dtype=bool)
     keep[1:] = (numbers[1:] != 0) | (numbers[:-1] != 0)
-    sentence = sentence[keep]
-    return numbers[keep].astype(np.int32), np.flatnonzero(np.diff(sentence, prepend=-1))
+    numbers, sentence = numbers[keep], sentence[keep]
+    blank = numbers == 0
+    alone = ~blank
+    alone[1:] &= blank[:-1]
+    alone[:-1] &= blank[1:]
+    keep = np.ones(len(numbers), dtype=bool)
+    keep[1:-1] = ~(alone[:-2] & blank[1:-1] & alone[2:])
+    return numbers[keep].astype(np.int32), np.flatnonzero(np.diff(sentence[keep], prepend=-1))
 
 
 def _starting_at(numbers: np.ndarray) -> Iterator[tuple[float, np.ndarray]]:
     """For each pattern of gaps its factor and the subsequence at each letter."""
     size = len(numbers)
     padded = np.concatenate([numbers, np.zeros(SPAN, dtype=np.int32)]).astype(np.uint32)
-    pairs = {d: padded[:size + SPAN - d] << 5 | padded[d:] for d in range(1, SPAN)}
-    for a, b, c, d, e in GAPS:
-        letters = pairs[a][:size] << 20 | pairs[c - b][b:b + size] << 10 | pairs[e - d][d:d + size]
-        yield DECAY ** (e - LETTERS + 1), letters * np.uint32(2654435761) >> np.uint32(32 - HASH_BITS)
+    pairs = {d: padded[:size + SPAN - d] << 6 | padded[d:] for d in range(1, SPAN)}
+    for a, b, c, d in GAPS:
+        letters = pairs[a][:size] << 18 | pairs[c - b][b:b + size] << 6 | padded[d:d + size]
+        yield DECAY ** (d - LETTERS + 1), letters * np.uint32(2654435761) >> np.uint32(32 - HASH_BITS)
 
 
 def rate_letters(numbers: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -219,7 +228,8 @@ def _calibrate(machine: Machine, toxic: list[np.ndarray], clean: list[np.ndarray
     wrong = np.array([(high < c).mean() + ALARM_COST * (low >= c).mean() for c in cuts])
     best = cuts[wrong <= wrong.min() + 1e-9]
     below = low[low < best[0]].max(initial=0)
-    cut = (below + best[0]) / 2 if len(best) == 1 else (best[0] + best[-1]) / 2
+    # Nearer to the clean ones, since insults are written in more ways than the examples show.
+    cut = below + CAUTION * (best[0] - below)
     machine.slope = float(4 / max(np.median(high) - np.median(low), 1e-6))
     machine.middle = float(cut + np.log(1 / DECISION - 1) / machine.slope)
 
@@ -246,6 +256,7 @@ def train(examples: list[tuple[str, int]]) -> Machine:
 
 def fit(docs: DataFrame, labels: DataFrame, most: int = MOST_EXAMPLES) -> Machine:
     """Fit on ``docs`` with ``(doc_id, text)`` and ``labels`` with ``(doc_id, label)``."""
+    docs = docs.where(F.coalesce(F.length("text"), F.lit(0)) <= LONGEST_EXAMPLE)
     rows = [r for wanted in (0, 1) for r in labelled_sample(docs, labels.where(F.col("label") == wanted), most).collect()]
     return train([(r.text, r.label) for r in sorted(rows, key=lambda r: r.doc_id)])
 

@@ -7,12 +7,13 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from zlib import crc32
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from jobtrawl.llm import (decontamination, line_dedup, mixing, quality_rules, quality_votes, secret_scan, sharding,
+from jobtrawl.llm import (decontamination, jobs, line_dedup, mixing, quality_rules, quality_votes, secret_scan, sharding,
                           signature_trees, surrogates, toxicity)
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, size string, kept string, shard string"
@@ -229,3 +230,35 @@ def test_large_ids_stay_exact_beside_null_ones(spark):
               quality_votes.score(docs, quality_votes.fit(docs, labels)), signature_trees.keep_first(docs)]
     for table in tables:
         assert Counter(r.doc_id for r in table.collect()) == Counter(ids)
+
+
+def test_insults_are_found_in_every_spelling():
+    insults = ["blorfgan", "krumwitz", "zadplonk"]  # made up
+    examples = [(f"{sentence(i, 40)} {insults[i % 3] if i % 4 == 0 else ''} {sentence(900 + i, 30)}", int(i % 4 == 0)) for i in range(400)]
+    machine, alphabet = toxicity.train(examples), toxicity._alphabet()
+    spellings = {
+        "plain": lambda w, i: w.upper(), "dotted": lambda w, i: ".".join(w), "spaced": lambda w, i: " ".join(w),
+        "accented": lambda w, i: w.replace("a", "à").replace("o", "ö").replace("u", "ü"),
+        "one letter more": lambda w, i: w[:1 + i % 7] + "xqe"[i % 3] + w[1 + i % 7:],
+        "two letters more": lambda w, i: w[:1 + i % 4] + "q" + w[1 + i % 4:5 + i % 3] + "x" + w[5 + i % 3:],
+        "one letter less": lambda w, i: w[:1 + i % 6] + w[2 + i % 6:]}
+
+    def found(spell) -> int:
+        texts = [f"{sentence(5000 + i, 40)} {spell(insults[i % 3], i)} {sentence(7000 + i, 30)}" for i in range(60)]
+        return sum(machine.score(machine.margin(toxicity.read_letters(t, alphabet)[0])) >= 0.3 for t in texts)
+
+    assert min(found(spell) for spell in spellings.values()) >= 54
+    assert found(lambda w, i: "") <= 3
+
+
+def test_held_out_labels_are_never_learned(spark, tmp_path):
+    """Turning the held-out labels around changes no score."""
+    texts = [(i, sentence(i, 40) + (" blorfgan" if i % 3 == 0 else "")) for i in range(160)]
+    spark.createDataFrame(texts, "doc_id long, text string").write.parquet(f"{tmp_path}/a/documents.parquet")
+    spark.createDataFrame(texts, "doc_id long, text string").write.parquet(f"{tmp_path}/b/documents.parquet")
+    for folder in "ab":
+        labels = [(i, v, v) for i in range(160) for v in [int((i % 3 == 0) != (folder == "b" and crc32(str(i).encode()) % 4 == 2))]]
+        spark.createDataFrame(labels, "doc_id long, toxic int, quality int").write.parquet(f"{tmp_path}/{folder}/labels.parquet")
+    one, other = ({r.doc_id: r for r in jobs.score_toxicity(spark, f"{tmp_path}/{f}").collect()} for f in "ab")
+    assert one == other
+    assert all(r.held_out == (crc32(str(i).encode()) % 4 == 2) and r.predicted == int(r.score >= 0.3) == int(i % 3 == 0) for i, r in one.items())
