@@ -8,16 +8,17 @@ lines of ``2 * GRAM_WORDS`` words share a fingerprint in it, wherever it stands.
 
 Each fingerprint is lined up with its first occurrence in the table, and the
 match is extended line by line both ways. The later run is deleted; the first
-one stays. Occurrences are ordered by ``doc_id``, then by line.
+one stays. Lines at the ends of a run that its first occurrence lacks stay, too, unless they
+hold a fingerprint of their own. Occurrences are ordered by ``doc_id``, then by line.
 
-Defined results: lines without words are neither compared nor deleted alone;
+Defined results: lines without words are not compared, and deleted only inside a run;
 null texts stay null; rows that repeat both id and text count as one document and each keep
 what that document keeps; null ids come last. Extra columns are carried along.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobtrawl.llm.text import text_key, words
@@ -47,42 +48,47 @@ def fingerprints(lines: DataFrame, gram_words: int = GRAM_WORDS) -> DataFrame:
     return grams.select("doc", chosen.alias("f")).where("f is not null").select("doc", "f.no", "f.gram").distinct()
 
 
+def _equal_lines(no: Column, other: Column, step: int, most: int) -> Column:
+    """How many lines in a row agree, from these two on, in ``hashes`` and ``others``."""
+    same = F.transform(F.sequence(F.lit(0), F.lit(most - 1)), lambda i: F.coalesce(
+        F.get("hashes", no + step * i) == F.get("others", other + step * i), F.lit(False)))
+    return F.coalesce(F.nullif(F.array_position(same, False), F.lit(0)) - 1, F.lit(most)).cast("int")
+
+
 def repeated_runs(docs: DataFrame, gram_words: int = GRAM_WORDS) -> DataFrame:
-    """``(doc, places, kept_in)``: runs of lines that occur earlier, as places in the text.
+    """``(doc, first, last)``: runs of lines that occur earlier, as places in the text; no two overlap.
 
-    A document's line hashes are fetched once per pair of documents and shift,
-    as arrays of eight bytes a line; texts are not.
+    The line hashes of two documents meet once, as arrays of eight bytes a line; texts do not.
+    Each fingerprint is extended by up to ``2 * gram_words`` lines each way. A run that goes on
+    has further fingerprints there, so work grows with their number alone.
     """
     lines = line_table(docs).checkpoint()
     marks = fingerprints(lines, gram_words).checkpoint()
     firsts = marks.groupBy("gram").agg(F.min(F.struct("doc", "no")).alias("one"), F.count(F.lit(1)).alias("times")).where(
         "times > 1").select(F.col("gram").alias("_gram"), "one")
     later = marks.join(firsts, F.col("gram") == F.col("_gram")).where(F.struct("doc", "no") > F.col("one")).select(
-        "doc", "no", F.col("one.doc").alias("kept_in"), (F.col("no") - F.col("one.no")).alias("shift"))
-    # Fingerprints of one run share the shift; the run is extended from each stretch once.
-    starts = later.groupBy("doc", "kept_in", "shift").agg(F.array_sort(F.collect_set("no")).alias("marks"))
+        "doc", F.col("one.doc").alias("kept_in"), F.struct("no", F.col("one.no").alias("other")).alias("mark"))
+    pairs = later.groupBy("doc", "kept_in").agg(F.collect_list("mark").alias("marks"))
     hashes = lines.groupBy("doc").agg(F.array_sort(F.collect_list(F.struct("no", "line", "at"))).alias("all")).select(
         F.col("doc").alias("_doc"), F.col("all.line").alias("hashes"), F.col("all.at").alias("places"))
-    own = starts.join(hashes, F.col("doc") == F.col("_doc")).drop("_doc")
+    own = pairs.join(hashes, F.col("doc") == F.col("_doc")).drop("_doc")
     both = own.join(hashes.select("_doc", F.col("hashes").alias("others")), F.col("kept_in") == F.col("_doc"))
-    differ = F.filter(F.sequence(F.lit(-1), F.size("hashes")), lambda i: (
-        (i < 0) | (i >= F.size("hashes")) | (i < F.col("shift")) | (i - F.col("shift") >= F.size("others"))
-        | (F.get("hashes", F.greatest(i, F.lit(0))) != F.get("others", F.greatest(i - F.col("shift"), F.lit(0))))))
-    edges = both.select("doc", "kept_in", "places", "marks", differ.alias("differ"))
-    # Between two neighbouring differences all lines agree.
-    gaps = F.transform(F.sequence(F.lit(0), F.size("differ") - 2), lambda i: F.struct(
-        (F.get("differ", i) + 1).alias("first"), (F.get("differ", i + 1) - 1).alias("last")))
-    runs = edges.select("doc", "kept_in", "places", F.explode(F.filter(gaps, lambda g: F.exists(
-        "marks", lambda m: (m >= g.first) & (m <= g.last)))).alias("run"))
-    return runs.select("doc", F.slice("places", F.col("run.first") + 1, F.col("run.last") - F.col("run.first") + 1).alias("places"),
-                       "kept_in")
+    reach = 2 * gram_words
+    runs = both.select("doc", F.explode(F.transform("marks", lambda m: F.struct(
+        F.get("places", m.no - _equal_lines(m.no - 1, m.other - 1, -1, reach)).alias("first"),
+        F.get("places", m.no + _equal_lines(m.no, m.other, 1, reach) - 1).alias("last")))).alias("run"))
+    in_order = Window.partitionBy("doc").orderBy("first", "last")
+    reached = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    apart = runs.select("doc", "run.*").withColumn("new", F.coalesce(F.col("first") > reached, F.lit(True)).cast("int"))
+    numbered = apart.withColumn("run", F.sum("new").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+    return numbered.groupBy("doc", "run").agg(F.min("first").alias("first"), F.max("last").alias("last")).drop("run")
 
 
 def delete_repeats(docs: DataFrame, gram_words: int = GRAM_WORDS) -> DataFrame:
     """``(row, text, n_lines, n_deleted)``: the text without its repeated runs;
     ``row`` holds all columns of the document as it was."""
     runs = repeated_runs(docs, gram_words).groupBy(F.col("doc").alias("_doc")).agg(
-        F.array_distinct(F.flatten(F.collect_set("places"))).alias("gone"))
+        F.flatten(F.collect_list(F.sequence("first", "last"))).alias("gone"))
     keyed = docs.select(F.struct("*").alias("row"), F.struct(
         F.col("doc_id").isNull().alias("unnamed"), "doc_id", text_key(F.col("text")).alias("key")).alias("doc"))
     found = keyed.join(runs, (F.col("doc.key") == F.col("_doc.key")) & F.col("doc.doc_id").eqNullSafe(

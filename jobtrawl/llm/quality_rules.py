@@ -6,7 +6,8 @@ measures need with built-in functions alone, and :func:`judge` turns the table
 into a single Boolean column, so a scan, a projection and nothing else runs.
 
 Defined results: a null or empty text has zero words and is rejected; ratios
-over zero words or lines are 0; repeated rows are judged alike. Columns of the
+over zero words or lines are 0; the stop-word rule passes texts in a script that
+the list does not cover; repeated rows are judged alike. Columns of the
 input are kept apart from those computed here, whatever their names.
 """
 
@@ -22,14 +23,31 @@ from jobtrawl.llm.text import words
 SYMBOLS = "#*$%&|<>"
 BULLETS = ("-", "*", "•", "‣", "·")
 
-# Frequent function words of English, German, French and Spanish.
+# Frequent function words of English, German, French, Spanish, Italian, Portuguese, Dutch, Swedish,
+# Danish and Norwegian, Polish, Czech, Romanian, Hungarian, Finnish, Turkish and Indonesian, a line each.
 STOP_WORDS = (
     "a", "and", "are", "as", "for", "have", "in", "is", "it", "of", "on", "that", "the", "this", "to", "was", "with",
     "das", "dem", "den", "der", "die", "ein", "eine", "für", "im", "ist", "mit", "nicht", "sich", "und", "von", "zu",
     "avec", "dans", "des", "du", "en", "est", "et", "la", "le", "les", "pour", "que", "sur", "un", "une",
     "con", "de", "del", "el", "las", "los", "no", "para", "por", "se", "su", "una", "y",
+    "che", "da", "della", "di", "gli", "il", "nel", "non", "per", "sono",
+    "com", "da", "do", "em", "mais", "na", "não", "os", "uma",
+    "een", "het", "met", "niet", "op", "van", "voor", "zijn",
+    "att", "av", "det", "en", "för", "inte", "med", "och", "på", "som",
+    "af", "at", "er", "ikke", "og", "til",
+    "do", "jest", "na", "nie", "się", "że",
+    "je", "na", "se", "že",
+    "cu", "din", "în", "pe", "și",
+    "az", "egy", "és", "hogy", "nem",
+    "ei", "ja", "oli", "on", "että",
+    "bir", "bu", "da", "ile", "ve", "için",
+    "dan", "di", "dengan", "ini", "untuk", "yang",
 )
 
+# Texts with more bytes beyond one a character than this share of their characters are in a script
+# that the stop words do not cover, such as Cyrillic, Greek, Arabic or Thai.
+OTHER_SCRIPT = 0.3
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -66,14 +84,14 @@ MEASURES = {
     "mean_word_chars": lambda: _share("word_chars", "n_words"),
     "symbols_per_word": lambda: _share("n_symbols", "n_words"),
     "exclamations_per_word": lambda: _share("n_exclamations", "n_words"),
-    "stop_word_share": lambda: _share("n_stop_words", "n_words"),
+    "stop_word_share": lambda: F.when(F.col("n_extra_bytes") <= OTHER_SCRIPT * F.col("word_chars"), _share("n_stop_words", "n_words")),
     "duplicate_line_share": lambda: _share("n_dup_lines", "n_lines"),
     "bullet_line_share": lambda: _share("n_bullet_lines", "n_lines"),
     "ellipsis_line_share": lambda: _share("n_ellipsis_lines", "n_lines"),
 }
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_exclamations", "n_stop_words", "n_lines", "n_dup_lines",
-          "n_bullet_lines", "n_ellipsis_lines", "n_repeat_words")
+          "n_bullet_lines", "n_ellipsis_lines", "n_repeat_words", "n_extra_bytes")
 
 
 def _occurrences(text: Column, characters: str) -> Column:
@@ -115,20 +133,22 @@ def measure(docs: DataFrame) -> DataFrame:
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
         "n_bullet_lines": F.size(F.filter("lines", lambda x: F.substring(F.ltrim(x), 1, 1).isin(*BULLETS))),
         "n_ellipsis_lines": F.size(F.filter("lines", lambda x: F.rtrim(x).endswith("...") | F.rtrim(x).endswith("…"))),
+        "n_extra_bytes": F.octet_length(text) - F.length(text),
         "n_repeat_words": F.when(F.col("s").isNotNull(), F.size(covered)).otherwise(0),
     }
     return ordered.select("row", *[counts[c].cast("long").alias(c) for c in COUNTS])
 
 
 def passes(rules: tuple[Rule, ...]) -> Column:
-    """The threshold table as one Boolean column over the counts."""
+    """The threshold table as one Boolean column over the counts. A measure that is null says
+    nothing about the text, which then passes the rule."""
     verdict = F.lit(True)
     for rule in rules:
         value = MEASURES[rule.measure]()
         if rule.least is not None:
-            verdict = verdict & (value >= rule.least)
+            verdict = verdict & F.coalesce(value >= rule.least, F.lit(True))
         if rule.most is not None:
-            verdict = verdict & (value <= rule.most)
+            verdict = verdict & F.coalesce(value <= rule.most, F.lit(True))
     return verdict
 
 

@@ -18,7 +18,7 @@ from re import _parser as regex_parser
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobtrawl.llm.text import text_key
+from jobtrawl.llm.text import bind, text_key, totals_before
 
 MOST_ALTERNATIVES = 64
 
@@ -133,16 +133,12 @@ def _spans(text: Column, rule: Rule, rank: int) -> Column:
     else:
         parts = F.transform(parts, lambda p: F.struct(
             p.gap.alias("gap"), p.length.alias("length"), p.length.alias("counted")))
-    kind = "array<struct<start:int,rank:int,end:int,counted:int>>"
-    walked = F.aggregate(
-        F.filter(parts, lambda p: p.length.isNotNull()),
-        F.struct(F.lit(0).alias("at"), F.array().cast(kind).alias("found")),
-        lambda done, p: F.struct(
-            (done["at"] + p.gap + p.length).alias("at"),
-            F.concat(done["found"], F.array(F.struct(
-                (done["at"] + p.gap).alias("start"), F.lit(rank).alias("rank"),
-                (done["at"] + p.gap + p.length).alias("end"), p.counted.alias("counted")))).alias("found")))
-    return F.filter(walked["found"], lambda s: s.counted >= rule.least)
+    parts = F.filter(parts, lambda p: p.length.isNotNull())
+    spans = bind(parts, lambda all_: F.zip_with(
+        all_, totals_before(F.transform(all_, lambda p: p.gap + p.length)), lambda p, at: F.struct(
+            (at + p.gap).alias("start"), F.lit(rank).alias("rank"),
+            (at + p.gap + p.length).alias("end"), p.counted.alias("counted"))))
+    return F.filter(spans, lambda s: s.counted >= rule.least)
 
 
 def scan(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
