@@ -29,9 +29,10 @@ GRAM_WORDS = 25
 def line_table(docs: DataFrame) -> DataFrame:
     """``(doc, at, no, line, before, n)`` per line with words: its place in the text and among
     such lines, its hash, the words before it and its own."""
+    # The key needs a step of its own, or it is worked out again for each line.
     parts = docs.where(F.col("text").isNotNull()).select("doc_id", "text").distinct().select(
         F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", text_key(F.col("text")).alias("key")).alias("doc"),
-        F.posexplode(F.split("text", "\n")).alias("at", "text")).select(
+        "text").select("doc", F.posexplode(F.split("text", "\n")).alias("at", "text")).select(
         "doc", "at", F.xxhash64("text").alias("line"), F.size(words(F.col("text"))).cast("long").alias("n")).where("n > 0")
     earlier = Window.partitionBy("doc").orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
     return parts.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0))).withColumn(
