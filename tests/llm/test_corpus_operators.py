@@ -197,6 +197,28 @@ def test_surrogate_names_follow_a_person_and_are_nobody_elses(spark):
     assert surname not in replaced(f"Mr Smith, Mrs {surname}")
 
 
+def test_surrogates_reach_every_mention_of_a_person(spark):
+    text = "Mr Smith met Mr. Smith's aide. Later John Smith left. The Smith house, IBAN DE12 3456 7890 1234 5678 90, 123-45-6789."
+    got = surrogates.replace_entities(spark.createDataFrame([(1, text)], "doc_id long, text string"), "test key").first().text
+    found = re.fullmatch(r"Mr (\w+) met Mr\. (\w+)'s aide\. Later (\w+) (\w+) left\. The (\w+) house, "
+                         r"IBAN (DE\d\d \d{4} \d{4} \d{4} \d{4} \d\d), (\d{3}-\d\d-\d{4})\.", got)
+    assert found, got
+    assert len({found[1], found[2], found[4], found[5]}) == 1 and found[1] != "Smith" and found[3] != "John"
+    assert found[6] not in text and found[7] not in text
+
+
+def test_surrogate_numbers_are_a_permutation(spark):
+    """Every number of one short format gets another one of the same format."""
+    numbers = spark.range(10_000).select(F.struct(F.lit("card").alias("kind"), F.concat(
+        F.lit("/"), F.lpad(F.col("id").cast("string"), 4, "0")).alias("name")).alias("who"))
+    got = {r.who.name[1:]: r.surrogate for r in surrogates.permute_numbers(numbers, "test key").collect()}
+    assert set(got) == set(got.values()) and all(old != new for old, new in got.items())
+    addresses = spark.range(1000).select(F.struct(F.lit("ip").alias("kind"), F.concat(
+        F.lit("10.0."), (F.col("id") / 250).cast("int"), F.lit("."), F.col("id") % 250).alias("name")).alias("who"))
+    made = [r.surrogate for r in surrogates.permute_numbers(addresses, "test key").collect()]
+    assert len(set(made)) == 1000 and all(len(a.split(".")) == 4 and max(map(int, a.split("."))) < 256 for a in made)
+
+
 def test_surrogate_names_do_not_run_out(spark):
     letters = "abcdefghijklmnopqrstuvwxyz"
     names = ["Q" + "".join(letters[i // 26 ** k % 26] for k in range(4)) for i in range(20_000)]
