@@ -14,9 +14,15 @@ the threshold, so that a linked pair is in one family but for odds of ``MISS``.
 
 Groups need no list of all links: two documents known to be connected are not
 compared again, so thousands of near copies cost about one comparison each.
-Documents of equal sets count as one. A large family is cut into blocks; each
-block is compared with the first one, and then only blocks not yet connected
-with each other.
+Documents of equal sets count as one.
+
+A family too large for one task is cut along set sizes into blocks, the nodes above its
+trees. A block compares itself with the next one, which connects any number of
+near copies. Of the other pairs of blocks, those whose sizes are too far apart, or that are
+connected by now, are passed over before any set is moved, and so are the documents that
+agree in a band only with documents they are connected to. (A bitmap of a whole block would have every
+bit set, so blocks have none.) Many unlike documents of one size in one family remain the
+costly case.
 
 Defined results: null texts and texts without words have an empty set and are linked with
 nothing; a text shorter than a shingle is one shingle; rows that repeat an id are
@@ -29,7 +35,7 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobtrawl.llm.text import ascii_lower, text_key, words
@@ -181,44 +187,78 @@ def link_groups(docs: DataFrame, length: int, percent: int) -> DataFrame:
     families = connected_components(ties).select(F.col("node").alias("same"), F.col("root").alias("family"))
 
     placed = families.join(classes.select("same", "hash", "crc", "n"), "same").checkpoint()
-    weights = placed.groupBy(F.col("family").alias("_family")).agg(
-        F.ceil(F.sum("n") / BLOCK_SHINGLES).alias("blocks"))
     packs = max(1, math.ceil((placed.agg(F.sum("n")).first()[0] or 0) / BLOCK_SHINGLES))
-    blocked = placed.join(weights, F.col("family") == F.col("_family")).select(
-        "family", "same", "hash", "crc", "blocks", F.pmod(F.xxhash64("same"), "blocks").alias("block"))
+    blocked = cut_blocks(placed).checkpoint()
     sets = with_sets(texts.join(blocked, (F.col("key.hash") == F.col("hash")) & (F.col("key.crc") == F.col("crc"))
-                                ).dropDuplicates(["same"]), length).select("family", "same", "blocks", "block", "shingles")
+                                ).dropDuplicates(["same"]), length).select("family", "same", "n", "blocks", "block", "shingles")
 
-    # Small families share tasks; in large ones the first block goes to every other.
+    # Small families share tasks; in large ones each block meets the one before and the one after.
     small = F.array(F.concat(F.lit("p"), F.pmod(F.xxhash64("family"), F.lit(packs))))
-    others = F.when(F.col("block") > 0, F.array("block")).otherwise(F.sequence(F.lit(1), F.greatest(F.col("blocks") - 1, F.lit(1))))
-    tasks = F.when(F.col("blocks") == 1, small).otherwise(
-        F.transform(others, lambda b: F.concat_ws("-", "family", b)))
+    meetings = F.sequence(F.greatest("block", F.lit(1)), F.least(F.col("block") + 1, F.col("blocks") - 1))
+    tasks = F.when(F.col("blocks") == 1, small).otherwise(F.transform(meetings, lambda b: F.concat_ws("-", "family", b)))
     links = _join_blocks(sets.select(F.explode(tasks).alias("task"), "family", "same", F.col("same").alias("known"),
                                      "shingles"), percent).checkpoint()
 
     large = blocked.where("blocks > 2")
     if not large.isEmpty():
-        links = links.union(_join_rest(large, sets, links, percent)).checkpoint()
+        links = links.union(_join_rest(large, buckets, sets, links, percent)).checkpoint()
     roots = connected_components(links).select(F.col("node").alias("_same"), "root")
     return signed.join(roots, F.col("same") == F.col("_same"), "left").select(
         "doc_id", "hash", "crc", "n", F.when(F.col("n") > 0, F.coalesce("root", "same")).alias("root"))
 
 
-def _join_rest(large: DataFrame, sets: DataFrame, links: DataFrame, percent: int) -> DataFrame:
-    """The links between blocks that the first block has not connected throughout."""
+def cut_blocks(members: DataFrame) -> DataFrame:
+    """``members`` with the number of ``blocks`` of their family and their own ``block``, from 0 by rising ``n``.
+
+    Only a family's totals per size are put in order, not its documents.
+    """
+    rising = Window.partitionBy("family").orderBy("n")
+    sizes = members.groupBy("family", "n").agg(F.sum("n").alias("weight")).withColumn("end", F.sum("weight").over(rising))
+    ranges = sizes.select(F.col("family").alias("_family"), F.col("n").alias("_n"),
+                          F.floor((F.col("end") - F.col("weight")) / BLOCK_SHINGLES).alias("first"),
+                          F.floor((F.col("end") - 1) / BLOCK_SHINGLES).alias("last"))
+    ranges = ranges.withColumn("blocks", F.max("last").over(Window.partitionBy("_family")) + 1)
+    block = F.col("first") + F.pmod(F.xxhash64("same"), F.col("last") - F.col("first") + 1)
+    return members.join(ranges, (F.col("family") == F.col("_family")) & (F.col("n") == F.col("_n"))).select(
+        *members.columns, "blocks", block.alias("block"))
+
+
+def open_pairs(members: DataFrame, percent: int) -> DataFrame:
+    """``(family, a, b, low, high)``: the blocks ``a < b`` that may hold links not yet known.
+
+    ``members`` has ``(family, block, n, known)``. Neighbours have been compared. A link needs a document of at
+    least ``low`` shingles in ``a`` and one of at most ``high`` in ``b``.
+    """
+    blocks = members.groupBy("family", "block").agg(F.min("n").alias("least"), F.max("n").alias("most"),
+                                                    F.min("known").alias("first"), F.max("known").alias("last"))
+    a, b = blocks.alias("a"), blocks.alias("b")
+    near = (F.col("a.family") == F.col("b.family")) & (F.col("a.block") + 1 < F.col("b.block")) & (
+        100 * F.col("a.most") >= percent * F.col("b.least"))
+    return a.join(b, near).where(F.least("a.first", "b.first") < F.greatest("a.last", "b.last")).select(
+        "a.family", F.col("a.block").alias("a"), F.col("b.block").alias("b"),
+        F.ceil(percent * F.col("b.least") / 100).alias("low"), F.floor(100 * F.col("a.most") / percent).alias("high"))
+
+
+def _join_rest(large: DataFrame, buckets: DataFrame, sets: DataFrame, links: DataFrame, percent: int) -> DataFrame:
+    """The links between blocks of a family that are no neighbours."""
     roots = connected_components(links).select(F.col("node").alias("_same"), "root")
     known = large.join(roots, F.col("same") == F.col("_same"), "left").select(
-        "family", "block", F.col("same").alias("_name"), F.coalesce("root", "same").alias("known")).checkpoint()
-    blocks = known.where("block > 0").groupBy("family", "block").agg(F.min("known").alias("low"), F.max("known").alias("high"))
-    a, b = blocks.alias("a"), blocks.alias("b")
-    pairs = a.join(b, (F.col("a.family") == F.col("b.family")) & (F.col("a.block") < F.col("b.block"))).where(
-        F.least("a.low", "b.low") < F.greatest("a.high", "b.high")).select(
-        F.col("a.family").alias("_family"), F.array("a.block", "b.block").alias("both"))
-    tasks = pairs.select("_family", F.explode("both").alias("_block"), F.concat_ws("-", "_family", "both").alias("task"))
-    members = sets.join(known.select("_name", "known"), F.col("same") == F.col("_name")).join(
-        tasks, (F.col("family") == F.col("_family")) & (F.col("block") == F.col("_block")))
-    return _join_blocks(members.select("task", "family", "same", "known", "shingles"), percent)
+        "family", "block", "n", "same", F.coalesce("root", "same").alias("known")).checkpoint()
+    # Linked documents agree in a band, so a band that holds connected documents alone has no more to give.
+    banded = buckets.join(known.select("same", "known"), "same")
+    mixed = banded.groupBy("band").agg(F.min("known").alias("low"), F.max("known").alias("high")).where("low < high")
+    unsettled = banded.join(mixed, "band", "left_semi").select("same").distinct()
+    members = known.join(unsettled, "same", "left_semi").checkpoint()
+
+    pairs = open_pairs(members, percent).withColumn("task", F.concat_ws("-", "family", "a", "b"))
+    sides = pairs.select(F.col("family").alias("_family"), "task", F.explode(F.array(
+        F.struct(F.col("a").alias("block"), "low", F.lit(None).cast("long").alias("high")),
+        F.struct(F.col("b").alias("block"), F.lit(0).cast("long").alias("low"), "high"))).alias("side"))
+    wanted = members.join(sides, (F.col("family") == F.col("_family")) & (F.col("block") == F.col("side.block")) & (
+        F.col("n") >= F.col("side.low")) & (F.col("n") <= F.coalesce("side.high", "n"))).select(
+        F.col("same").alias("_name"), "known", "task")
+    return _join_blocks(sets.join(wanted, F.col("same") == F.col("_name")).select(
+        "task", "family", "same", "known", "shingles"), percent)
 
 
 def label_components(docs: DataFrame, length: int = 4, percent: int = 85) -> DataFrame:

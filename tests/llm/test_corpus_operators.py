@@ -88,6 +88,31 @@ def test_large_families_are_joined_across_blocks(spark, monkeypatch):
     assert {r.component_id for r in found.collect()} == {0}
 
 
+def test_most_blocks_of_a_family_are_never_compared(spark, monkeypatch):
+    """Texts that share a passage are one family, of many sizes; each has a longer near copy, and groups equal all pairs."""
+    monkeypatch.setattr(signature_trees, "BLOCK_SHINGLES", 800)
+    texts = []
+    for i in range(60):
+        own = sentence(300 + i, 20 + 6 * i)
+        texts += [f"{BASE} {own}", f"{BASE} {own} {sentence(600 + i, (140 + 6 * i) // 8)}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    sets = [{tuple(w[i:i + 4]) for i in range(len(w) - 3)} for w in map(str.split, texts)]
+    group = list(range(len(texts)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if 100 * len(a & b) >= 85 * len(a | b):
+                group = [min(group[i], group[j]) if g in (group[i], group[j]) else g for g in group]
+    assert 20 < len(set(group)) < len(texts)
+    compared = []
+    plain = signature_trees.open_pairs
+    monkeypatch.setattr(signature_trees, "open_pairs", lambda *given: compared.append((given[0], plain(*given))) or compared[-1][1])
+    found = {r.doc_id: r.component_id for r in signature_trees.label_components(docs).collect()}
+    assert found == dict(enumerate(group))
+    members, pairs = compared[0]
+    blocks = members.select("family", "block").distinct().count()
+    assert blocks > 20 and pairs.count() < blocks * (blocks - 1) / 2 / 3
+
+
 def test_mix_meets_its_targets(spark, empty):
     pick = np.random.default_rng(3)
     rows = [(i, f"s{i % 4}" if i % 9 else None, int(pick.integers(0, 400))) for i in range(3000)]
