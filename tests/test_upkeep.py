@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from conftest import assert_same_rows, sf_dir
 from jobtrawl import schemas
 from jobtrawl.jobs import crawl, searches, sketches, upkeep
-from jobtrawl.operators import similarity
+from jobtrawl.operators import components, similarity
 from jobtrawl.session import fresh_work_dir
 from jobtrawl.sources.store import PostingsStore
 from jobtrawl.sources.tables import read_open_positions, read_stop_patterns, read_table
@@ -95,3 +95,20 @@ def test_groups_of_made_up_texts(spark):
     table = spark.createDataFrame(rows, "id long, description string").withColumn("ingest_seq", F.col("id"))
     _check_groups(rows, similarity.near_duplicate_groups(table).collect())
     assert similarity.near_duplicate_groups(spark.createDataFrame([], schemas.OPEN_POSITIONS)).isEmpty()
+
+
+def test_planned_sizes_do_not_grow_with_the_rounds(spark):
+    chain = spark.range(300).selectExpr("id as u", "id + 1 as v")
+    found = components.connected_components(chain)
+    assert len(str(found._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) < 60
+    assert {r.root for r in found.collect()} == {0}
+
+
+def test_only_texts_that_share_a_bucket_are_compared(spark):
+    # Made-up texts: two near copies, an exact copy and twenty that are unlike all others.
+    words = [f"w{i}" for i in range(200)]
+    rows = [(1, " ".join(words)), (2, " ".join(words[:-1] + ["x"])), (3, " ".join(words))]
+    rows += [(i, " ".join(f"t{i}w{k}" for k in range(50))) for i in range(10, 30)]
+    table = spark.createDataFrame(rows, "id long, description string").withColumn("ingest_seq", F.col("id"))
+    sets = similarity._named_sets(table)
+    assert similarity._compared_texts(sets, similarity._bands(sets)).count() == 2
