@@ -311,3 +311,10 @@ def test_skip_known_ids_and_conform(spark):
     out = I.conform_postings(raw)
     assert out.columns == schemas.POSTING_COLUMNS
     assert [(r["id"], r["date"]) for r in out.collect()] == [(12, None), (None, dt.date(2024, 2, 3))]
+
+
+def test_pages_reach_python_a_few_at_a_time(spark):
+    pages = spark.createDataFrame([("search", "<li>a</li>")], "kind string, html string")
+    for found in (C.parse_pages("kind", "html"), C.page_key("html"), C.item_count("html")):
+        plan = pages.select(found)._jdf.queryExecution().executedPlan().toString()
+        assert "BatchEvalPython" in plan and "ArrowEvalPython" not in plan
