@@ -75,6 +75,18 @@ def test_inherited_flags_reach_the_table(spark):
     assert got.count() == read_open_positions(spark, base).where("id is not null").select("id").distinct().count()
 
 
+def test_groups_are_worked_out_once_for_inherited_flags(spark, monkeypatch):
+    plans, share = [], reviews.share_flags
+
+    def watched(postings, groups):
+        plans.append(groups._jdf.queryExecution().optimizedPlan().toString())
+        return share(postings, groups)
+
+    monkeypatch.setattr(reviews, "share_flags", watched)
+    reviews.inherit_review_flags(spark, sf_dir("sf0.001"))
+    assert len(plans) == 1 and "Join" not in plans[0]
+
+
 def test_changes_name_what_differs(spark):
     schema = "k long, text string, list array<string>"
     before = spark.createDataFrame([(1, "a", ["x"]), (2, None, None), (3, "c", ["x", "y"]), (4, "d", [None]), (5, "e", [])], schema)
