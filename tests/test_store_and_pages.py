@@ -62,3 +62,21 @@ def test_page_functions_run_without_the_package(tmp_path):
     env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
     done = subprocess.run([sys.executable, "-c", code, str(tmp_path / "f")], cwd=tmp_path, env=env, capture_output=True, text=True)
     assert done.stdout.strip() == "2", done.stderr
+
+
+def _parses(spark, monkeypatch, run):
+    """How many pages ``run`` has parsed."""
+    count, parse = spark.sparkContext.accumulator(0), html.parse_capture
+
+    def counted(kind, page):
+        count.add(1)
+        return parse(kind, page)
+
+    monkeypatch.setattr(html, "parse_capture", counted)
+    run()
+    return count.value
+
+
+def test_the_load_parses_each_page_once(spark, monkeypatch):
+    pages = crawl.read_captures(spark, sf_dir("sf0.01")).where("status = 200").count()
+    assert _parses(spark, monkeypatch, lambda: crawl.ingest_captures(spark, sf_dir("sf0.01"))) == pages
