@@ -86,3 +86,8 @@ def test_the_load_of_some_searches_parses_only_their_pages_and_each_once(spark,
     pages = crawl.read_captures(spark, sf_dir("sf0.01")).where(
         "status = 200 and (kind = 'detail' or search_idx >= 11 and search_idx < 15)").count()
     assert _parses(spark, monkeypatch, lambda: crawl.ingest_search_slice(spark, sf_dir("sf0.01"))) == pages
+
+
+def test_the_audit_parses_each_page_once(spark, monkeypatch):
+    pages = crawl.read_captures(spark, sf_dir("sf0.01")).where("status = 200").count()
+    assert _parses(spark, monkeypatch, lambda: crawl.ingest_audit(spark, sf_dir("sf0.01"))) == pages
