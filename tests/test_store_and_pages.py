@@ -11,9 +11,9 @@ from pyspark import cloudpickle
 from conftest import sf_dir
 from jobtrawl.functions import html, links
 from jobtrawl.jobs import crawl
-from jobtrawl.operators import captures
+from jobtrawl.operators import captures, closures
 from jobtrawl.sources.store import PostingsStore
-from jobtrawl.sources.tables import read_open_positions
+from jobtrawl.sources.tables import read_open_positions, read_table
 
 
 def test_every_accepted_card_is_appended_with_a_number(spark):
@@ -91,3 +91,10 @@ def test_the_load_of_some_searches_parses_only_their_pages_and_each_once(spark,
 def test_the_audit_parses_each_page_once(spark, monkeypatch):
     pages = crawl.read_captures(spark, sf_dir("sf0.01")).where("status = 200").count()
     assert _parses(spark, monkeypatch, lambda: crawl.ingest_audit(spark, sf_dir("sf0.01"))) == pages
+
+
+def test_a_condition_on_listed_pages_does_not_parse_them_again(spark, monkeypatch):
+    pages = read_table(spark, sf_dir("sf0.01"), "recrawls").where(
+        "kind = 'search' and search_idx is not null and start is not null")
+    run = lambda: closures.listed_pages(pages).where("n_items > 0").collect()
+    assert _parses(spark, monkeypatch, run) == pages.count()
