@@ -14,6 +14,7 @@ from jobtrawl.jobs import crawl
 from jobtrawl.operators import captures, closures
 from jobtrawl.sources.store import PostingsStore
 from jobtrawl.sources.tables import read_open_positions, read_table
+from jobtrawl.streaming import jobs as streams
 
 
 def test_every_accepted_card_is_appended_with_a_number(spark):
@@ -98,3 +99,10 @@ def test_a_condition_on_listed_pages_does_not_parse_them_again(spark, monkeypatc
         "kind = 'search' and search_idx is not null and start is not null")
     run = lambda: closures.listed_pages(pages).where("n_items > 0").collect()
     assert _parses(spark, monkeypatch, run) == pages.count()
+
+
+def test_a_run_in_one_file_is_parsed_on_all_cores(spark):
+    run = crawl.read_captures(spark, sf_dir("sf0.01")).coalesce(1)
+    spread = streams.spread_pages(run)
+    assert spread.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert sorted(map(repr, spread.collect())) == sorted(map(repr, run.collect()))
