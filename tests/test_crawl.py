@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 import re
+import threading
 from collections import Counter
 
 import pandas as pd
@@ -225,6 +226,22 @@ def test_ingest_scenario_and_replay(spark):
     assert store.read().count() == 4
 
 
+def test_search_and_detail_pages_are_parsed_side_by_side(spark, monkeypatch):
+    store = _store_with(spark, [])
+    caps = Captures()
+    caps.search(0, 0, [card(1, "Data Architect")])
+    caps.detail(1, detail())
+    both, write = threading.Barrier(2, timeout=60), crawl.write_once
+
+    def wait_for_the_other(df, path):
+        if path.endswith(("/cards", "/details")):
+            both.wait()
+        return write(df, path)
+    monkeypatch.setattr(crawl, "write_once", wait_for_the_other)
+    res = crawl.ingest(spark, caps.frame(spark), store, _stops(spark), f"{fresh_work_dir(spark, 'test-both')}/s", "k")
+    assert [r["id"] for r in res.appended.collect()] == [1]
+
+
 def test_malformed_and_detail_missing(spark):
     store = _store_with(spark, [])
     caps = Captures()
